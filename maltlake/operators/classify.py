@@ -2,8 +2,10 @@
 
 Features are hashed word tokens and character 3-grams of the cleaned name, so
 the feature space has a fixed width however many names there are.  The model
-is a multinomial logistic regression; ids reserved for evaluation are never
-used in training.
+is multinomial naive Bayes: one distributed pass of per-class feature sums,
+which held out better than a logistic regression on these names and costs a
+single job instead of one per optimiser iteration.  Ids reserved for
+evaluation are never used in training.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from maltlake.schema import BREWERY_TYPES
 def latest_name_and_type(feed: DataFrame) -> DataFrame:
     """Per valid id, cleaned NAME and TYPE of its latest row by (ingest_date, fetched_at)."""
     latest = feed.where(valid_id()).groupBy(F.col("id").alias("ID")).agg(
-        F.max_by(F.struct(clean_text("name").alias("NAME"), clean_text("brewery_type").alias("TYPE")),
-                 F.struct("ingest_date", "fetched_at")).alias("_r"))
+        F.max(F.struct("ingest_date", "fetched_at", clean_text("name").alias("NAME"),
+                       clean_text("brewery_type").alias("TYPE"))).alias("_r"))
     return latest.select("ID", "_r.NAME", "_r.TYPE")
 
 
@@ -47,15 +49,15 @@ def _featurize(df: DataFrame) -> DataFrame:
 
 
 def brewery_type_classifier(feed: DataFrame, types: Sequence[str] = BREWERY_TYPES,
-                            reg: float = 0.01, max_iter: int = 60) -> DataFrame:
+                            smoothing: float = 1.0) -> DataFrame:
     """PREDICTED_TYPE for every valid id, learned from labelled ids not held out."""
-    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.classification import NaiveBayes
 
     spark = feed.sparkSession
     labels = spark.createDataFrame([(t, float(i)) for i, t in enumerate(types)], "TYPE string, _label double")
     data = _featurize(latest_name_and_type(feed))
     train = data.where(~held_out()).join(F.broadcast(labels), "TYPE")
-    model = LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_pred",
-                               family="multinomial", regParam=reg, maxIter=max_iter).fit(train)
+    model = NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_pred",
+                       smoothing=smoothing, modelType="multinomial").fit(train)
     names = F.array(*[F.lit(t) for t in types])
     return model.transform(data).select("ID", F.element_at(names, F.col("_pred").cast("int") + 1).alias("PREDICTED_TYPE"))

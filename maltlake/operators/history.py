@@ -136,13 +136,13 @@ def silver_history_scd2(feed: DataFrame, spec: TableSpec = BREWERIES) -> DataFra
 def latest_record_per_id(feed: DataFrame, spec: TableSpec = BREWERIES) -> DataFrame:
     """The cleaned record of each ID's latest row by (ingest_date, fetched_at).
 
-    A grouped ``max_by`` keeps one candidate per ID and task before the shuffle;
-    no window sorts whole ID groups.
+    A grouped ``max`` over (ingest_date, fetched_at, record) keeps one candidate
+    per ID and task before the shuffle, with no window sorting whole ID groups.
+    Different records sharing the latest time resolve to the greatest record,
+    so a recomputed task always returns the same row.
     """
     hist = clean_records(feed, spec, keep=["ingest_date", "fetched_at"])
-    order = F.struct("ingest_date", "fetched_at")
-    latest = hist.groupBy("ID").agg(
-        F.max_by(F.struct(*RECORD_COLUMNS, "ingest_date", "fetched_at"), order).alias("_r"))
+    latest = hist.groupBy("ID").agg(F.max(F.struct("ingest_date", "fetched_at", *RECORD_COLUMNS)).alias("_r"))
     return latest.select("ID", *[F.col("_r")[c].alias(c) for c in RECORD_COLUMNS],
                          F.col("_r.ingest_date").alias("LAST_INGEST_DATE"),
                          F.col("_r.fetched_at").alias("LAST_FETCHED_AT")).select(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
 
+from maltlake.operators.clean import clean_records
 from maltlake.operators import classify, dedup, geo, graph, history, quality, reports, sketches
 from maltlake.plans import layers
 from maltlake.schema import BREWERIES, RAW_FIELDS
@@ -34,6 +35,12 @@ def previous_day(df: DataFrame, day: dt.date, col: str = "ingest_date") -> dt.da
     return df.where(F.col(col) < F.lit(day)).agg(F.max(col)).first()[0]
 
 
+def latest_usable_day(spark: SparkSession, tables_dir: str) -> dt.date | None:
+    """The latest day of the API responses with at least one page whose chosen body is usable."""
+    usable, _ = api.split_bodies(api.choose_responses(tables.api_pages(spark, tables_dir)))
+    return latest_day(usable)
+
+
 # ---------------------------------------------------------------- layer jobs
 
 def daily_refresh(spark: SparkSession, tables_dir: str, date: dt.date | str | None = None) -> DataFrame:
@@ -86,6 +93,14 @@ def bronze_to_silver_strip_append(spark: SparkSession, tables_dir: str,
         *BREWERIES.silver_schema.fieldNames())
 
 
+def silver_stringified_nulls(spark: SparkSession, tables_dir: str, date: dt.date | str | None = None) -> DataFrame:
+    """Clean one day the stringify-first way: missing text becomes NONE, coordinates DOUBLE."""
+    feed = tables.brewery_feed(spark, tables_dir)
+    day = date or latest_day(feed)
+    return clean_records(feed.where(F.col("ingest_date") == F.lit(day)), BREWERIES, strip=True, null_text="None",
+                         coordinate_type=T.DoubleType())
+
+
 def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count the current silver per type and location and publish gold."""
     gold = f"{storage.work_dir(spark, 'silver_to_gold')}/gold"

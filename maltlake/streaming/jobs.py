@@ -127,24 +127,27 @@ def stream_gold_by_day(records: DataFrame, gold_path: str, checkpoint: str, *, l
 
 def stream_hourly_arrivals(records: DataFrame, path: str, checkpoint: str, *, lateness: str = "7 days",
                            available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Rows and valid rows per clock hour of fetch time and page, closed by a watermark.
+    """Rows per clock hour of fetch time, page and id validity, closed by a watermark.
 
     The grain keeps (ingest_date, page) so that pages per hour are counted
-    exactly afterwards; :func:`hourly_totals` rolls it up.
+    exactly afterwards, and validity as a key so that each group carries one
+    count; :func:`hourly_totals` rolls it up.
     """
     rows = records.withColumn("_fetched", ntz_to_instant(F.col("fetched_at")))
     per_page = (rows.withWatermark("_fetched", lateness)
-                .groupBy(F.window("_fetched", "1 hour").alias("_w"), "ingest_date", "page")
-                .agg(F.count(F.lit(1)).alias("ROWS"), F.count_if(valid_id()).alias("VALID_ROWS")))
+                .groupBy(F.window("_fetched", "1 hour").alias("_w"), "ingest_date", "page",
+                         valid_id().alias("VALID"))
+                .agg(F.count(F.lit(1)).alias("ROWS")))
     out = per_page.select(instant_to_ntz(F.col("_w.start")).alias("WINDOW_START"), "ingest_date", "page",
-                          "ROWS", "VALID_ROWS")
+                          "VALID", "ROWS")
     writer = out.writeStream.format("parquet").outputMode("append").option("path", path)
     return _start(writer, checkpoint, available_now, processing_time)
 
 
 def hourly_totals(per_page: DataFrame) -> DataFrame:
     return per_page.groupBy("WINDOW_START").agg(
-        F.sum("ROWS").cast("bigint").alias("ROWS"), F.sum("VALID_ROWS").cast("bigint").alias("VALID_ROWS"),
+        F.sum("ROWS").cast("bigint").alias("ROWS"),
+        F.coalesce(F.sum(F.when(F.col("VALID"), F.col("ROWS"))), F.lit(0)).cast("bigint").alias("VALID_ROWS"),
         F.count_distinct("ingest_date", "page").alias("PAGES"))
 
 
@@ -213,10 +216,10 @@ def gold_by_day_result(spark: SparkSession, gold_path: str, checkpoint: str) ->
 
 def hourly_arrivals_result(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
     """Hourly totals of a drained stream: closed hours from the sink plus hours still open in state."""
-    closed = spark.read.parquet(path).select("WINDOW_START", "ingest_date", "page", "ROWS", "VALID_ROWS")
-    st = drained_groups(spark, checkpoint).toDF("_w", "ingest_date", "page", "ROWS", "VALID_ROWS")
+    closed = spark.read.parquet(path).select("WINDOW_START", "ingest_date", "page", "VALID", "ROWS")
+    st = drained_groups(spark, checkpoint).toDF("_w", "ingest_date", "page", "VALID", "ROWS")
     open_hours = st.select(instant_to_ntz(F.col("_w.start")).alias("WINDOW_START"), "ingest_date", "page",
-                           "ROWS", "VALID_ROWS")
+                           "VALID", "ROWS")
     return hourly_totals(closed.unionByName(open_hours))
 
 
