@@ -28,8 +28,9 @@ def latest_name_and_type(feed: DataFrame) -> DataFrame:
     return latest.select("ID", "_r.NAME", "_r.TYPE")
 
 
-def held_out(id_col: Column = F.col("ID"), endings: Sequence[str] = ("0", "8")) -> Column:
+def held_out(id_col: Column | None = None, endings: Sequence[str] = ("0", "8")) -> Column:
     """Ids reserved for evaluation: those ending in one of ``endings``."""
+    id_col = F.col("ID") if id_col is None else id_col
     cond = F.lit(False)
     for e in endings:
         cond = cond | id_col.endswith(e)

@@ -210,7 +210,7 @@ def validate_records_quarantine(spark: SparkSession, tables_dir: str) -> DataFra
     storage.replace_partitions(marked.where(F.size("failed_rules") > 0), f"{root}/quarantine", ["ingest_date"])
     passing = history.silver_history(marked.where(F.size("failed_rules") == 0).drop("failed_rules"))
     storage.replace_partitions(passing, f"{root}/silver", ["INGEST_DATE"])
-    quarantined = spark.read.parquet(f"{root}/quarantine")
+    quarantined = storage.scan_partitioned(spark, f"{root}/quarantine", marked.schema)
     return quality.rule_failure_counts(quarantined)
 
 
@@ -235,7 +235,7 @@ def silver_daily_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver = history.silver_history(tables.brewery_feed(spark, tables_dir))
     storage.replace_partitions(silver, path, ["INGEST_DATE", *BREWERIES.partition_keys])
     schema = T.StructType([T.StructField("INGEST_DATE", T.DateType())] + BREWERIES.silver_schema.fields)
-    return storage.scan_partitioned(spark, path, schema)
+    return storage.scan_partitioned(spark, path, schema).select(*schema.fieldNames())
 
 
 def silver_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
