@@ -26,17 +26,20 @@ from maltlake.operators.quality import valid_id
 from maltlake.schema import API_PAGES_SCHEMA, BREWERIES, COUNT_NAME, FEED_SCHEMA, GOLD_KEYS
 from maltlake.sources import api
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def ntz_to_instant(c: Column) -> Column:
     """A wall-clock TIMESTAMP_NTZ as the UTC instant watermarks need, independent of the session zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, c))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), c))
 
 
 def instant_to_ntz(c: Column) -> Column:
     """The inverse of :func:`ntz_to_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch_ntz())
 
 
 def day_instant(c: Column) -> Column:
