@@ -140,7 +140,7 @@ def gold_history_by_day(silver_days: DataFrame, spec: TableSpec = BREWERIES) ->
 
 
 def backfill_daily_refresh(spark: SparkSession, api_pages: DataFrame, root: str,
-                           spec: TableSpec = BREWERIES, *, days_per_step: int = 7,
+                           spec: TableSpec = BREWERIES, *, days_per_step: int = 15,
                            redo: Sequence[dt.date] = ()) -> DataFrame:
     """Replay the daily job for every day of ``api_pages`` into a gold history.
 

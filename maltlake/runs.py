@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from maltlake.operators.clean import clean_records
-from maltlake.operators import classify, dedup, geo, graph, history, quality, reports, sketches
+from maltlake.operators import aggregate, classify, clean, dedup, geo, graph, history, quality, reports, sketches
 from maltlake.plans import layers
 from maltlake.schema import BREWERIES, RAW_FIELDS
-from maltlake.sources import api, storage, tables
+from maltlake.sources import api, bronze, storage, tables
 
 
 def latest_day(df: DataFrame, col: str = "ingest_date") -> dt.date | None:
@@ -416,3 +416,145 @@ def all_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         "SOURCE", F.lit("api"))
     out = storage.union_by_name(feed, parsed)
     return out.select("SOURCE", "response_id", "ingest_date", "fetched_at", "page", *RAW_FIELDS)
+
+
+# ---------------------------------------------------------------- single operators over the tables
+
+def upper_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed feed with upper-cased column names."""
+    return clean.upper_column_names(tables.brewery_feed(spark, tables_dir))
+
+
+def fill_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed feed with NULL coordinates filled with 0.0 (still text)."""
+    return clean.fill_numeric(tables.brewery_feed(spark, tables_dir), {"longitude": 0.0, "latitude": 0.0})
+
+
+def fill_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed feed with NULL text fields filled with UNKNOWN."""
+    return clean.fill_text(tables.brewery_feed(spark, tables_dir), BREWERIES.text)
+
+
+def require_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows whose id is neither NULL nor ''."""
+    return clean.require_key(tables.brewery_feed(spark, tables_dir), "id")
+
+
+def cast_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed feed with coordinates cast to FLOAT (unparseable text becomes NULL)."""
+    return clean.cast_schema(tables.brewery_feed(spark, tables_dir), {"longitude": "float", "latitude": "float"})
+
+
+def restore_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current silver read without a schema, then given its declared types back."""
+    raw = spark.read.parquet(tables.brewery_current_path(tables_dir))
+    return clean.restore_schema(raw, BREWERIES.silver_schema)
+
+
+def rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold of the current silver with its count named NUMBER_OF_BREWERIES."""
+    counts = tables.brewery_current(spark, tables_dir).groupBy(*BREWERIES.group_keys).count()
+    return clean.rename_columns(counts, {"count": BREWERIES.count_name})
+
+
+def trim_spaces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed feed's text fields trimmed of U+0020 only."""
+    return clean.trim_spaces_columns(tables.brewery_feed(spark, tables_dir), BREWERIES.text)
+
+
+def strip_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed feed's text fields stripped of all Unicode whitespace."""
+    return clean.strip_whitespace_columns(tables.brewery_feed(spark, tables_dir), BREWERIES.text)
+
+
+def upper_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed feed's text fields upper-cased (full Unicode mapping)."""
+    return clean.upper_values(tables.brewery_feed(spark, tables_dir), BREWERIES.text)
+
+
+def stringify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed feed with every field as text and NULL as the word None."""
+    feed = tables.brewery_feed(spark, tables_dir)
+    return clean.stringify(feed, feed.columns, "None")
+
+
+def count_by(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the current silver per type and location, NULL a group."""
+    return aggregate.count_by(tables.brewery_current(spark, tables_dir))
+
+
+def count_by_non_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the current silver per type and location, NULL-key rows left out."""
+    return aggregate.count_by_non_null(tables.brewery_current(spark, tables_dir))
+
+
+def order_by_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold of the current silver in ascending key order."""
+    return aggregate.order_by_keys(aggregate.count_by(tables.brewery_current(spark, tables_dir)))
+
+
+def union_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current silver and the latest feed day's cleaned rows, aligned by name."""
+    feed = tables.brewery_feed(spark, tables_dir)
+    day = latest_day(feed)
+    new = clean_records(feed.where(F.col("ingest_date") == F.lit(day)), BREWERIES, keep=["ingest_date"])
+    return storage.union_by_name(tables.brewery_current(spark, tables_dir), new)
+
+
+def land_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every chosen usable API page as dated bronze; returns bronze read back."""
+    root = storage.work_dir(spark, "land_bronze")
+    usable, _ = api.split_bodies(api.choose_responses(tables.api_pages(spark, tables_dir)))
+    bronze.land_bronze(usable, f"{root}/bronze")
+    return bronze.read_bronze(spark, f"{root}/bronze")
+
+
+def read_bronze_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land all days, then read back only the latest usable day (pruned to its folder)."""
+    root = storage.work_dir(spark, "bronze_snapshot")
+    usable, _ = api.split_bodies(api.choose_responses(tables.api_pages(spark, tables_dir)))
+    bronze.land_bronze(usable, f"{root}/bronze")
+    return bronze.read_bronze_snapshot(spark, f"{root}/bronze", latest_day(usable))
+
+
+def scan_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed bronze lines scanned as JSON with a declared schema, malformed lines failing the read."""
+    root = storage.work_dir(spark, "scan_json")
+    usable, _ = api.split_bodies(api.choose_responses(tables.api_pages(spark, tables_dir)))
+    bronze.land_bronze(usable, f"{root}/bronze")
+    return bronze.scan_json(spark, f"{root}/bronze", bronze.BRONZE_SCHEMA)
+
+
+def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current silver rewritten partitioned by location; returns it read back."""
+    path = f"{storage.work_dir(spark, 'write_partitioned')}/silver"
+    storage.write_partitioned(tables.brewery_current(spark, tables_dir), path, BREWERIES.partition_keys)
+    return storage.scan_partitioned(spark, path, BREWERIES.silver_schema)
+
+
+def append_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current silver appended twice under the location layout; every row appears twice."""
+    path = f"{storage.work_dir(spark, 'append_partitioned')}/silver"
+    for _ in range(2):
+        storage.append_partitioned(tables.brewery_current(spark, tables_dir), path, BREWERIES.partition_keys)
+    return storage.scan_partitioned(spark, path, BREWERIES.silver_schema)
+
+
+def scan_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current silver written by location and scanned back with its declared schema."""
+    return write_partitioned(spark, tables_dir)
+
+
+def write_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold of the current silver written as an unpartitioned table; returns it read back."""
+    path = f"{storage.work_dir(spark, 'write_table')}/gold"
+    storage.write_table(aggregate.count_by(tables.brewery_current(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
+def write_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold of the current silver written as one data file in key order; returns it read back."""
+    path = f"{storage.work_dir(spark, 'write_single_file')}/gold"
+    storage.write_single_file(aggregate.count_by(tables.brewery_current(spark, tables_dir)), path,
+                              BREWERIES.group_keys)
+    return spark.read.parquet(path)
