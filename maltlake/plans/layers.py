@@ -204,3 +204,35 @@ def upsert_silver(spark: SparkSession, silver_path: str, feed: DataFrame, date:
     merged = upsert_latest(current, feed, _as_date(date), spec).checkpoint()
     storage.write_partitioned(merged, silver_path, spec.partition_keys)
     return storage.scan_partitioned(spark, silver_path, spec.silver_schema)
+
+
+def write_silver_history(feed: DataFrame, root: str, date: dt.date | str | None = None,
+                         spec: TableSpec = BREWERIES) -> None:
+    """Dated silver under ``root/INGEST_DATE=D/COUNTRY=/STATE=/CITY=``.
+
+    Without ``date`` every day of ``feed`` is written (days present are
+    replaced); with ``date`` only that day is recomputed and its folder replaced
+    as a whole, so no stale location of that day survives.
+    """
+    from maltlake.operators.history import silver_history
+
+    storage.require_paths(root=root)
+    if date is None:
+        storage.replace_partitions(silver_history(feed, spec), root, ["INGEST_DATE", *spec.partition_keys])
+        return
+    day = _as_date(date)
+    rows = silver_history(feed.where(F.col("ingest_date") == F.lit(day)), spec)
+    storage.replace_day(rows, root, day, keys=spec.partition_keys)
+
+
+def write_gold_history(feed: DataFrame, root: str, date: dt.date | str | None = None,
+                       spec: TableSpec = BREWERIES) -> None:
+    """Daily gold under ``root/INGEST_DATE=D``; with ``date``, only that day is recomputed and replaced."""
+    from maltlake.operators.history import gold_history
+
+    storage.require_paths(root=root)
+    if date is None:
+        storage.replace_partitions(gold_history(feed, spec), root, ["INGEST_DATE"])
+        return
+    day = _as_date(date)
+    storage.replace_day(gold_history(feed.where(F.col("ingest_date") == F.lit(day)), spec), root, day)

@@ -115,8 +115,13 @@ def silver_to_gold_sorted_file(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def api_pages_to_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every usable raw response as bronze-shaped records with lineage."""
-    records, _ = api.api_pages_to_records(tables.api_pages(spark, tables_dir))
+    """Every usable raw response as bronze-shaped records with lineage.
+
+    Responses whose body is not one JSON array are written to a quarantine
+    table (with ``response_id`` and the reason) next to the run's outputs.
+    """
+    records, quarantine = api.api_pages_to_records(tables.api_pages(spark, tables_dir))
+    storage.replace_partitions(quarantine, f"{storage.work_dir(spark, 'api_records')}/quarantine", ["ingest_date"])
     return records
 
 
@@ -224,7 +229,7 @@ def website_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold counts for every snapshot day, stored partitioned by day."""
     path = f"{storage.work_dir(spark, 'gold_history')}/gold_history"
-    storage.replace_partitions(history.gold_history(tables.brewery_feed(spark, tables_dir)), path, ["INGEST_DATE"])
+    layers.write_gold_history(tables.brewery_feed(spark, tables_dir), path)
     return storage.scan_partitioned(spark, path).select(
         F.col("INGEST_DATE").cast("date").alias("INGEST_DATE"), *BREWERIES.group_keys, BREWERIES.count_name)
 
@@ -232,8 +237,7 @@ def gold_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_daily_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every day's cleaned records stamped with their day, stored by day and location."""
     path = f"{storage.work_dir(spark, 'silver_history')}/silver_history"
-    silver = history.silver_history(tables.brewery_feed(spark, tables_dir))
-    storage.replace_partitions(silver, path, ["INGEST_DATE", *BREWERIES.partition_keys])
+    layers.write_silver_history(tables.brewery_feed(spark, tables_dir), path)
     schema = T.StructType([T.StructField("INGEST_DATE", T.DateType())] + BREWERIES.silver_schema.fields)
     return storage.scan_partitioned(spark, path, schema).select(*schema.fieldNames())
 

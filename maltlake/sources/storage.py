@@ -4,7 +4,9 @@ Silver is partitioned by location.  Before a partitioned write the rows are
 rebalanced on the partition keys: adaptive execution then splits a hot
 partition (one city may hold a tenth of all rows) over several tasks and files,
 while every small partition still lands in one file instead of one file per
-task.
+task.  The rebalance asks for the session's shuffle-partition count, so a
+small write is not coalesced into a single writer task; hashing on the keys
+keeps each folder in one task, so this adds no files.
 """
 
 from __future__ import annotations
@@ -46,11 +48,22 @@ def checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(base)
 
 
+def rebalanced(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` rebalanced on ``keys`` for a partitioned write (see the module notes)."""
+    if not keys:
+        return df
+    try:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        return df.hint("rebalance", *keys)
+    return df.hint("rebalance", n, *keys)
+
+
 def write_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Replace the whole table at ``path`` with ``df``, partitioned by ``keys``."""
     require_paths(path=path)
     (
-        df.hint("rebalance", *keys)
+        rebalanced(df, keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*keys)
@@ -61,14 +74,14 @@ def write_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
 def append_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Add files under the partition layout; no existing file is deleted."""
     require_paths(path=path)
-    df.hint("rebalance", *keys).write.mode("append").partitionBy(*keys).parquet(path)
+    rebalanced(df, keys).write.mode("append").partitionBy(*keys).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions stay."""
     require_paths(path=path)
     (
-        df.hint("rebalance", *keys)
+        rebalanced(df, keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
@@ -76,6 +89,23 @@ def replace_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     )
 
 
+def replace_day(df: DataFrame, root: str, day, day_col: str = "INGEST_DATE",
+                keys: Sequence[str] = ()) -> None:
+    """Replace exactly one day's folder ``root/<day_col>=<day>`` with ``df`` (rows of that day).
+
+    The day folder is overwritten as a whole, so partitions of that day that no
+    longer occur (a city gone from the snapshot) disappear, and an empty
+    ``df`` empties the day.  Other days are untouched.
+    """
+    require_paths(root=root)
+    out = df.drop(day_col) if day_col in df.columns else df
+    target = f"{root.rstrip('/')}/{day_col}={day}"
+    writer = rebalanced(out, keys).write.mode("overwrite")
+    if keys:
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*keys)
+    writer.parquet(target)
+
+
 def scan_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a partitioned Parquet tree; ``key=value`` folders come back as columns.
 
