@@ -53,13 +53,14 @@ def records_by_day(feed: DataFrame, spec: TableSpec = BREWERIES) -> DataFrame:
     return silver_history(feed, spec).select(DAY, "ID", record_struct().alias("REC")).distinct()
 
 
-def _compare_with_previous(recs: DataFrame, days: DataFrame) -> DataFrame:
+def _compare_with_previous(rows: DataFrame, days: DataFrame) -> DataFrame:
     """Per (target day, ID): records only on the target day, only on the previous day, on both.
 
-    Each record is emitted for its own day ('now') and for the next feed day
-    ('before'); grouping by (target day, ID, record) pairs them up.
+    Each cleaned row is emitted for its own day ('now') and for the next feed
+    day ('before'); one grouping by (target day, ID, record) both removes
+    repeats (map-side) and pairs the two days up.
     """
-    tagged = recs.join(F.broadcast(days.select(DAY, "NEXT_DAY")), DAY)
+    tagged = rows.join(F.broadcast(days.select(DAY, "NEXT_DAY")), DAY)
     both = tagged.select(F.col(DAY).alias("_d"), "ID", "REC", F.lit(1).alias("_now"), F.lit(0).alias("_before")) \
         .unionByName(tagged.where(F.col("NEXT_DAY").isNotNull())
                      .select(F.col("NEXT_DAY").alias("_d"), "ID", "REC", F.lit(0).alias("_now"), F.lit(1).alias("_before")))
@@ -83,7 +84,8 @@ def change_kind(n_now, n_before, n_both):
 def daily_change_counts(feed: DataFrame, spec: TableSpec = BREWERIES) -> DataFrame:
     """Per snapshot day after the first: breweries added, removed, changed and unchanged."""
     days = feed_days(feed)
-    cmp = _compare_with_previous(records_by_day(feed, spec), days)
+    rows = silver_history(feed, spec).select(DAY, "ID", record_struct().alias("REC"))
+    cmp = _compare_with_previous(rows, days)
     kind = change_kind(F.col("N_NOW"), F.col("N_BEFORE"), F.col("N_BOTH"))
     counts = cmp.groupBy(F.col("_d").alias(DAY)).agg(
         *[F.count_if(kind == k).alias(k.upper()) for k in ("added", "removed", "changed", "unchanged")]

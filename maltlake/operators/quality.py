@@ -122,20 +122,36 @@ def exact_duplicate_rows(feed: DataFrame) -> DataFrame:
 def column_profile(feed: DataFrame, fields: Sequence[str] = RAW_FIELDS, long_after: int = 255) -> DataFrame:
     """Missing, empty, blank, padded and long values and distinct counts per raw field.
 
-    The fields are unpivoted into (name, value) pairs so one aggregation
-    profiles all of them; distinct values are counted per (name, value) hash.
+    The counts come from one aggregate over the scan (one partial row per task,
+    no shuffle of values).  Only the exact distinct counts unpivot the fields
+    into (name, value) pairs, which Spark de-duplicates per task and shuffles
+    by the value's hash.  Padding is tested on the first and last character
+    only, never by scanning whole values.
     """
-    melted = feed.select(*fields).unpivot([], list(fields), "COLUMN_NAME", "v")
-    v = F.col("v")
-    return melted.groupBy("COLUMN_NAME").agg(
-        F.count_if(v.isNull()).alias("NULLS"),
-        F.count_if(v == "").alias("EMPTY"),
-        F.count_if(is_blank(v)).alias("BLANK"),
-        F.count_if(is_padded(v)).alias("PADDED"),
-        F.count_if(F.char_length(v) > long_after).alias("LONG"),
-        F.max(F.char_length(v)).cast("int").alias("MAX_LENGTH"),
-        F.count_distinct(v).alias("DISTINCT_VALUES"),
-    )
+    def stats(c: str) -> list[Column]:
+        v = F.col(c)
+        edge = F.concat(F.substring(v, 1, 1), F.substring(v, -1, 1))
+        return [
+            F.count_if(v.isNull()).alias(f"{c}|NULLS"),
+            F.count_if(v == "").alias(f"{c}|EMPTY"),
+            F.count_if(is_blank(v)).alias(f"{c}|BLANK"),
+            F.count_if((F.char_length(v) > 0) & edge.rlike(WHITESPACE_CLASS)).alias(f"{c}|PADDED"),
+            F.count_if(F.char_length(v) > long_after).alias(f"{c}|LONG"),
+            F.max(F.char_length(v)).alias(f"{c}|MAX_LENGTH"),
+        ]
+
+    wide = feed.agg(*[x for c in fields for x in stats(c)])
+    per_field = wide.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("COLUMN_NAME"), *[F.col(f"`{c}|{m}`").alias(m) for m in
+                                                   ("NULLS", "EMPTY", "BLANK", "PADDED", "LONG", "MAX_LENGTH")])
+        for c in fields])).alias("_s")).select("_s.*")
+    distinct = (feed.select(*fields).unpivot([], list(fields), "COLUMN_NAME", "v")
+                .where(F.col("v").isNotNull()).groupBy("COLUMN_NAME")
+                .agg(F.count_distinct("v").alias("DISTINCT_VALUES")))
+    return per_field.join(distinct, "COLUMN_NAME", "left").select(
+        "COLUMN_NAME", *[F.col(m).cast("bigint").alias(m) for m in ("NULLS", "EMPTY", "BLANK", "PADDED", "LONG")],
+        F.col("MAX_LENGTH").cast("int").alias("MAX_LENGTH"),
+        F.coalesce(F.col("DISTINCT_VALUES"), F.lit(0)).cast("bigint").alias("DISTINCT_VALUES"))
 
 
 def coordinate_problem(raw: Column, limit: float) -> Column:
