@@ -231,3 +231,25 @@ def upsert_latest(current: DataFrame, feed: DataFrame, day: dt.date | str,
 __all__ = ["silver_history", "gold_history", "feed_days", "daily_change_counts", "snapshot_diff",
            "silver_history_scd2", "latest_record_per_id", "brewery_lifetime", "conflicting_ids",
            "type_transitions", "gold_day_over_day", "vanished_breweries", "upsert_latest", "GOLD_KEYS"]
+
+
+def field_change_counts(feed: DataFrame, spec: TableSpec = BREWERIES) -> DataFrame:
+    """Which cleaned fields change between a brewery's consecutive listed days.
+
+    Per (ID, day) with exactly one distinct cleaned record, the record is
+    compared with the same ID's record on its previous listed day (gaps
+    allowed, NULL equal to NULL).  One row per field that changed at least
+    once: CHANGES, the day pairs where it differs; BREWERIES, the IDs with at
+    least one such change.  Days where an ID carries conflicting records are
+    skipped, so a changed field is a real edit, not id reuse.  The window runs
+    per ID over at most one row per listed day.
+    """
+    per_day = (records_by_day(feed, spec).groupBy("ID", DAY)
+               .agg(F.count(F.lit(1)).alias("_k"), F.first("REC").alias("REC"))
+               .where(F.col("_k") == 1).drop("_k"))
+    w = Window.partitionBy("ID").orderBy(DAY)
+    pairs = per_day.withColumn("_prev", F.lag("REC").over(w)).where(F.col("_prev").isNotNull())
+    changed = pairs.select("ID", F.explode(F.array(*[
+        F.when(~F.col("REC")[c].eqNullSafe(F.col("_prev")[c]), F.lit(c)) for c in RECORD_COLUMNS
+    ])).alias("FIELD")).where(F.col("FIELD").isNotNull())
+    return changed.groupBy("FIELD").agg(F.count(F.lit(1)).alias("CHANGES"), F.count_distinct("ID").alias("BREWERIES"))

@@ -276,6 +276,11 @@ def conflicting_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.conflicting_ids(tables.brewery_feed(spark, tables_dir))
 
 
+def field_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned fields that change between a brewery's consecutive listed days, with counts."""
+    return history.field_change_counts(tables.brewery_feed(spark, tables_dir))
+
+
 def type_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moves between brewery types on consecutive listed days."""
     return history.type_transitions(tables.brewery_feed(spark, tables_dir))
