@@ -109,3 +109,32 @@ def test_union_by_name_aligns_columns(spark, data_dir):
     out = storage.union_by_name(cust, supp)
     assert out.columns == ["id", "name", "segment"]
     assert sorted(map(tuple, out.collect()), key=repr) == sorted([(1, "c", "seg"), (2, "s", None), (2, "s", None)], key=repr)
+
+
+def test_scan_json_shapes_and_failures(spark, scratch):
+    from maltlake.schema import RAW_RECORD_SCHEMA
+    from maltlake.sources.bronze import scan_json
+
+    # made-up records for the test
+    recs = [{"id": "a", "name": "One"}, {"id": "b", "latitude": "1.5"}]
+    import json
+    layouts = {
+        "line.json": (json.dumps(recs), True),
+        "pretty.json": (json.dumps(recs, indent=2), True),
+        "lines.json": ("\n".join(json.dumps(r) for r in recs), False),
+    }
+    got = []
+    for name, (text, multiline) in layouts.items():
+        path = f"{scratch}/{name}"
+        with open(path, "w") as fh:
+            fh.write(text)
+        got.append(sorted(map(tuple, scan_json(spark, path, RAW_RECORD_SCHEMA, multiline).collect())))
+    assert got[0] == got[1] == got[2] and len(got[0]) == 2
+    with open(f"{scratch}/empty.json", "w") as fh:
+        fh.write("[]")
+    assert scan_json(spark, f"{scratch}/empty.json", RAW_RECORD_SCHEMA, True).count() == 0
+    with open(f"{scratch}/cut.json", "w") as fh:
+        fh.write('[{"id": "a", "name": "On')
+    import pytest
+    with pytest.raises(Exception):
+        scan_json(spark, f"{scratch}/cut.json", RAW_RECORD_SCHEMA, True).collect()
