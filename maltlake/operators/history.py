@@ -253,3 +253,23 @@ def field_change_counts(feed: DataFrame, spec: TableSpec = BREWERIES) -> DataFra
         F.when(~F.col("REC")[c].eqNullSafe(F.col("_prev")[c]), F.lit(c)) for c in RECORD_COLUMNS
     ])).alias("FIELD")).where(F.col("FIELD").isNotNull())
     return changed.groupBy("FIELD").agg(F.count(F.lit(1)).alias("CHANGES"), F.count_distinct("ID").alias("BREWERIES"))
+
+
+def brewery_moves(feed: DataFrame, spec: TableSpec = BREWERIES) -> DataFrame:
+    """Breweries whose cleaned location changed between consecutive listed days.
+
+    Per (ID, day) with exactly one distinct cleaned record; one row per change
+    of (COUNTRY, STATE, CITY), NULL equal to NULL, dated with the day the new
+    location is first listed.  Such a move shifts the brewery to another
+    silver partition.  The window runs per ID over at most one row per day.
+    """
+    per_day = (records_by_day(feed, spec).groupBy("ID", DAY)
+               .agg(F.count(F.lit(1)).alias("_k"), F.first("REC").alias("REC"))
+               .where(F.col("_k") == 1).drop("_k"))
+    loc = F.struct(*[F.col("REC")[k].alias(k) for k in spec.partition_keys])
+    w = Window.partitionBy("ID").orderBy(DAY)
+    moves = (per_day.select("ID", DAY, loc.alias("_to"))
+             .withColumn("_from", F.lag("_to").over(w))
+             .where(F.col("_from").isNotNull() & ~F.col("_from").eqNullSafe(F.col("_to"))))
+    return moves.select("ID", DAY, *[F.col("_from")[k].alias(f"FROM_{k}") for k in spec.partition_keys],
+                        *[F.col("_to")[k].alias(f"TO_{k}") for k in spec.partition_keys])

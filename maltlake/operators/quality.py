@@ -305,3 +305,21 @@ def website_domains(current: DataFrame) -> DataFrame:
             .where(F.col("HOST").isNotNull())
             .groupBy("HOST").agg(F.count_distinct("ID").alias("BREWERIES"), F.count(F.lit(1)).alias("ROWS")))
 
+
+
+def short_pages(api_pages: DataFrame, per_page: int = 50) -> DataFrame:
+    """Pages below a day's last requested page whose chosen body holds fewer than ``per_page`` records.
+
+    A full API page carries ``per_page`` records; only a day's last page may
+    be shorter, so a short page earlier in the day means records were lost
+    upstream.  The chosen body is the latest status-200 response of the page;
+    bodies that are not one JSON array are reported by the status summary.
+    """
+    from maltlake.sources.api import body_elements, choose_responses, split_bodies
+
+    usable, _ = split_bodies(choose_responses(api_pages))
+    per = usable.select(F.col("ingest_date").alias("INGEST_DATE"), F.col("page").alias("PAGE"),
+                        F.size(body_elements("body")).cast("bigint").alias("RECORDS"))
+    last = api_pages.groupBy(F.col("ingest_date").alias("INGEST_DATE")).agg(F.max("page").alias("_last"))
+    return (per.join(last, "INGEST_DATE").where((F.col("PAGE") < F.col("_last")) & (F.col("RECORDS") < per_page))
+            .select("INGEST_DATE", "PAGE", "RECORDS"))

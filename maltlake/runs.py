@@ -154,6 +154,11 @@ def missing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.missing_pages(tables.brewery_feed(spark, tables_dir))
 
 
+def short_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """API pages below each day's last page whose chosen body holds fewer than 50 records."""
+    return quality.short_pages(tables.api_pages(spark, tables_dir))
+
+
 def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact repeated rows per snapshot day."""
     return quality.exact_duplicate_rows(tables.brewery_feed(spark, tables_dir))
@@ -281,6 +286,11 @@ def field_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.field_change_counts(tables.brewery_feed(spark, tables_dir))
 
 
+def brewery_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Breweries whose cleaned location changed between consecutive listed days."""
+    return history.brewery_moves(tables.brewery_feed(spark, tables_dir))
+
+
 def type_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moves between brewery types on consecutive listed days."""
     return history.type_transitions(tables.brewery_feed(spark, tables_dir))
