@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from maltlake.operators.aggregate import count_by
 from maltlake.operators.clean import clean_records, record_struct
-from maltlake.schema import BREWERIES, GOLD_KEYS, RECORD_COLUMNS, SILVER_COLUMNS, TableSpec
+from maltlake.schema import BREWERIES, RECORD_COLUMNS, SILVER_COLUMNS, TableSpec
 
 DAY = "INGEST_DATE"
 
@@ -228,11 +228,6 @@ def upsert_latest(current: DataFrame, feed: DataFrame, day: dt.date | str,
     return kept.select(*SILVER_COLUMNS).unionByName(new.select(*SILVER_COLUMNS)).distinct()
 
 
-__all__ = ["silver_history", "gold_history", "feed_days", "daily_change_counts", "snapshot_diff",
-           "silver_history_scd2", "latest_record_per_id", "brewery_lifetime", "conflicting_ids",
-           "type_transitions", "gold_day_over_day", "vanished_breweries", "upsert_latest", "GOLD_KEYS"]
-
-
 def field_change_counts(feed: DataFrame, spec: TableSpec = BREWERIES) -> DataFrame:
     """Which cleaned fields change between a brewery's consecutive listed days.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maltlake.functions.coords import is_decimal_numeral
-from maltlake.functions.text import WHITESPACE_CLASS, blank_to_null, clean_text, digits_only, is_blank, is_padded
+from maltlake.functions.text import WHITESPACE_CLASS, blank_to_null, clean_text, digits_only, is_blank
 from maltlake.schema import BREWERY_TYPES, RAW_FIELDS
 
 ID_FORMAT = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
