@@ -4,9 +4,10 @@ Silver is partitioned by location.  Before a partitioned write the rows are
 rebalanced on the partition keys: adaptive execution then splits a hot
 partition (one city may hold a tenth of all rows) over several tasks and files,
 while every small partition still lands in one file instead of one file per
-task.  The rebalance asks for the session's shuffle-partition count, so a
-small write is not coalesced into a single writer task; hashing on the keys
-keeps each folder in one task, so this adds no files.
+task.  On a tiny input adaptive execution coalesces the rebalance into one
+writer task, so a write with thousands of small folders is bound by per-file
+overhead there; on large inputs it sizes writer tasks to the advisory
+partition size.
 """
 
 from __future__ import annotations
@@ -50,13 +51,7 @@ def checkpoint_dir(spark: SparkSession) -> None:
 
 def rebalanced(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``df`` rebalanced on ``keys`` for a partitioned write (see the module notes)."""
-    if not keys:
-        return df
-    try:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        return df.hint("rebalance", *keys)
-    return df.hint("rebalance", n, *keys)
+    return df.hint("rebalance", *keys) if keys else df
 
 
 def write_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
