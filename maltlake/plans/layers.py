@@ -87,12 +87,13 @@ def land_responses(api_pages: DataFrame, bronze_root: str, quarantine_root: str,
     days present are replaced.
     """
     storage.require_paths(bronze_root=bronze_root, quarantine_root=quarantine_root)
-    if date is not None:
-        api_pages = api_pages.where(F.col("ingest_date") == F.lit(_as_date(date)))
+    day = None if date is None else _as_date(date)
+    if day is not None:
+        api_pages = api_pages.where(F.col("ingest_date") == F.lit(day))
     usable, rejected = api.split_bodies(api.choose_responses(api_pages))
-    bronze.land_bronze(usable, bronze_root)
+    bronze.land_bronze(usable, bronze_root, day)
     bronze.land_quarantine(rejected.select("response_id", "page", "fetched_at", "reason", "ingest_date"),
-                           quarantine_root)
+                           quarantine_root, day)
 
 
 def bronze_records(spark: SparkSession, bronze_root: str, date: dt.date | str | None = None) -> DataFrame:

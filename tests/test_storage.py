@@ -138,3 +138,22 @@ def test_scan_json_shapes_and_failures(spark, scratch):
     import pytest
     with pytest.raises(Exception):
         scan_json(spark, f"{scratch}/cut.json", RAW_RECORD_SCHEMA, True).collect()
+
+
+def test_relanding_a_day_without_usable_pages_empties_it(spark, scratch):
+    import datetime as dt
+
+    from maltlake.plans import layers
+
+    schema = "response_id long, ingest_date date, page int, status int, fetched_at timestamp_ntz, body string"
+    d1, d2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    t = dt.datetime(2025, 1, 1, 0, 0, 1)
+    # made-up API responses for the test
+    good = spark.createDataFrame([(1, d1, 1, 200, t, '[{"id":"a"}]'), (2, d2, 1, 200, t, '[{"id":"b"}]')], schema)
+    layers.land_responses(good, f"{scratch}/bronze", f"{scratch}/quarantine")
+    bad = spark.createDataFrame([(3, d2, 1, 200, t, '[{"id":"b"')], schema)
+    layers.land_responses(bad, f"{scratch}/bronze", f"{scratch}/quarantine", d2)
+    left = {(r.ingest_date, r.response_id) for r in bronze.read_bronze(spark, f"{scratch}/bronze").collect()}
+    assert left == {(d1, 1)}
+    q = spark.read.parquet(f"{scratch}/quarantine").collect()
+    assert [(r.response_id, str(r.ingest_date)) for r in q] == [(3, "2025-01-02")]
