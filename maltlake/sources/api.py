@@ -111,3 +111,25 @@ def fetch_json(requests_df: DataFrame, url_col: str = "url", *, timeout: float =
             yield pd.DataFrame(rows, columns=["url", "status", "fetched_at", "body"])
 
     return df.mapInPandas(fetch, "url string, status int, fetched_at timestamp_ntz, body string")
+
+
+def fetch_responses(requests_df: DataFrame, date, url_col: str = "url", *, timeout: float = 30.0,
+                    partitions: int | None = None) -> DataFrame:
+    """Fetch a day's page URLs into the raw-response layout the daily job reads.
+
+    The page number comes from the URL's ``page=N`` query parameter (or a
+    ``pageN`` path segment); ``response_id`` is a hash of URL and fetch time.
+    """
+    fetched = fetch_json(requests_df, url_col, timeout=timeout, partitions=partitions)
+    page = F.coalesce(F.regexp_extract("url", r"[?&]page=(\d+)", 1), F.lit(""))
+    page = F.when(page != "", page).otherwise(F.regexp_extract("url", r"page(\d+)", 1))
+    return fetched.select(
+        F.xxhash64("url", "fetched_at").alias("response_id"),
+        F.lit(date).cast("date").alias("ingest_date"),
+        "url",
+        page.cast("int").alias("page"),
+        "status",
+        F.lit("application/json").alias("content_type"),
+        "fetched_at",
+        "body",
+    )

@@ -56,3 +56,30 @@ def test_fetch_json_reads_urls_and_fails_on_bad_body(spark, scratch):
         api.fetch_json(spark.createDataFrame([(f"file://{bad}",)], "url string")).collect()
     with pytest.raises(Exception):
         api.fetch_json(spark.createDataFrame([(f"file://{scratch}/missing.json",)], "url string")).collect()
+
+
+def test_daily_refresh_from_fetched_urls(spark, scratch):
+    import datetime as dt
+
+    from maltlake.plans import layers
+
+    # made-up API pages for the test
+    pages = [
+        [{"id": "a", "brewery_type": "micro", "country": "Freeland", "state": "North", "city": "Town"},
+         {"id": "b", "brewery_type": "large", "country": "Freeland", "state": "North", "city": "Town"}],
+        [{"id": "c", "brewery_type": "micro", "country": "Freeland", "state": "North", "city": "Town"},
+         {"id": "", "brewery_type": "micro", "country": "Freeland", "state": "North", "city": "Town"}],
+    ]
+    urls = []
+    for i, body in enumerate(pages, start=1):
+        path = f"{scratch}/page{i}.json"
+        with open(path, "w") as fh:
+            fh.write(json.dumps(body, indent=1))
+        urls.append((f"file://{path}",))
+    day = dt.date(2025, 3, 2)
+    responses = api.fetch_responses(spark.createDataFrame(urls, "url string"), day, partitions=2)
+    gold = layers.daily_refresh(spark, responses, f"{scratch}/lake", day)
+    assert sorted(map(tuple, gold.collect())) == [("LARGE", "FREELAND", "NORTH", "TOWN", 1),
+                                                  ("MICRO", "FREELAND", "NORTH", "TOWN", 2)]
+    landed = spark.read.json(f"{scratch}/lake/bronze")
+    assert sorted(r.page for r in landed.collect()) == [1, 2]
