@@ -140,3 +140,44 @@ def test_location_clusters_cover_every_usable_row(spark, folder):
     assert out.count() == usable
     clusters = {r.CLUSTER for r in out.select("CLUSTER").distinct().collect()}
     assert clusters <= set(range(8))
+
+
+def test_nearby_pairs_match_brute_force_at_awkward_places(spark):
+    import random
+
+    from maltlake.functions.coords import EARTH_RADIUS_KM
+    from maltlake.operators import geo
+    from maltlake.schema import SILVER_SCHEMA
+
+    rnd = random.Random(11)
+    # made-up positions: tight clusters, across the antimeridian and next to the north pole
+    centres = [(41.25, -88.5), (0.0, 179.9997), (0.0, -179.9997), (89.9995, 10.0), (-33.9, 18.4)]
+    rows = []
+    for i in range(400):
+        lat, lon = centres[i % len(centres)]
+        lat = max(-90.0, min(90.0, lat + rnd.uniform(-0.002, 0.002)))
+        lon = lon + rnd.uniform(-0.002, 0.002)
+        lon = (lon + 180.0) % 360.0 - 180.0
+        rows.append((f"id{i:04d}", lat, lon))
+    df = spark.createDataFrame(
+        [(i, "N", "MICRO", "A", "A", "A", "S", "1", lon, lat, "1", "W", "S", "C", "S", "T") for i, lat, lon in rows],
+        SILVER_SCHEMA)
+    pos = [(r.ID, float(r.LATITUDE), float(r.LONGITUDE)) for r in df.select("ID", "LATITUDE", "LONGITUDE").collect()]
+
+    def hav(a, b):
+        p1, p2 = math.radians(a[1]), math.radians(b[1])
+        dp, dl = p2 - p1, math.radians(b[2]) - math.radians(a[2])
+        h = math.sin(dp / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+        return 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(h)))
+
+    want = {}
+    for i in range(len(pos)):
+        for j in range(i + 1, len(pos)):
+            a, b = sorted((pos[i], pos[j]))
+            d = hav(a, b)
+            if d <= 0.1:
+                want[(a[0], b[0])] = min(d, want.get((a[0], b[0]), d))
+    got = {(r.ID_A, r.ID_B): r.DISTANCE_KM for r in geo.nearby_breweries(df).collect()}
+    assert set(got) == set(want) and len(want) > 50
+    for k, d in want.items():
+        assert got[k] == pytest.approx(d, abs=1e-9)
