@@ -181,3 +181,43 @@ def test_nearby_pairs_match_brute_force_at_awkward_places(spark):
     assert set(got) == set(want) and len(want) > 50
     for k, d in want.items():
         assert got[k] == pytest.approx(d, abs=1e-9)
+
+
+def test_fuzzy_names_find_every_pair_in_a_crowded_city(spark):
+    import random
+
+    from maltlake.operators import dedup
+    from maltlake.schema import SILVER_SCHEMA
+
+    rnd = random.Random(5)
+    words = ["FOGGY", "HOUND", "CELLARS", "IRON", "KETTLE", "BREW", "HOUSE", "TALL", "GATE", "CO."]
+    rows = []
+    for i in range(300):
+        name = " ".join(rnd.sample(words, 3))
+        if rnd.random() < 0.4:  # made-up typo
+            k = rnd.randrange(len(name))
+            name = name[:k] + rnd.choice("ABCXYZ") + name[k + 1:]
+        city = "PORT CALDER" if i % 10 else None
+        rows.append((f"id{i:04d}", name, city))
+    rows.append(("id9999", "AB", "PORT CALDER"))
+    df = spark.createDataFrame(
+        [(i, n, "MICRO", "A", "A", "A", "S", "1", 1.0, 1.0, "1", "W", "S", "FREELAND", "WESTMARK", c)
+         for i, n, c in rows], SILVER_SCHEMA)
+
+    def grams(s):
+        return {s[k:k + 3] for k in range(len(s) - 2)}
+
+    want = {}
+    for i in range(len(rows)):
+        for j in range(len(rows)):
+            a, b = rows[i], rows[j]
+            if a[0] >= b[0] or a[2] != b[2] or len(a[1]) < 3 or len(b[1]) < 3:
+                continue
+            ga, gb = grams(a[1]), grams(b[1])
+            jac = len(ga & gb) / len(ga | gb)
+            if jac >= 0.8:
+                want[(a[0], b[0])] = max(jac, want.get((a[0], b[0]), 0.0))
+    got = {(r.ID_A, r.ID_B): r.JACCARD for r in dedup.fuzzy_duplicate_names(df).collect()}
+    assert set(got) == set(want) and len(want) > 20
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v)
