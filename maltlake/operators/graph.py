@@ -43,7 +43,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, root) for every node of an undirected edge list ``u, v`` of strings.
 
     The root is the least node of the component.  Stops when a round changes
-    no edge; the only driver-side values are one count per round.
+    no edge (both edge sets are distinct, so one full outer join finds any
+    difference); the only driver-side values are one count per round.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -51,7 +52,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.col("u") != F.col("v")).distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(cur)).checkpoint()
-        changed = nxt.exceptAll(cur).limit(1).count() + cur.exceptAll(nxt).limit(1).count()
+        changed = (cur.withColumn("_old", F.lit(True))
+                   .join(nxt.withColumn("_new", F.lit(True)), ["u", "v"], "full_outer")
+                   .where(F.col("_old").isNull() | F.col("_new").isNull()).limit(1).count())
         cur = nxt
         if changed == 0:
             break
