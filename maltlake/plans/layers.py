@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from maltlake.operators.aggregate import count_by, count_by_non_null
 from maltlake.operators.clean import clean_records
@@ -165,19 +166,19 @@ def backfill_daily_refresh(spark: SparkSession, api_pages: DataFrame, root: str,
         silver = clean_records(records, spec, keep=["ingest_date"]).withColumnRenamed("ingest_date", "INGEST_DATE")
         gold = gold_history_by_day(silver, spec)
         storage.replace_partitions(gold, history, ["INGEST_DATE"])
-    return storage.scan_partitioned(spark, history).select(
-        F.col("INGEST_DATE").cast("date").alias("INGEST_DATE"), *spec.group_keys, spec.count_name
-    )
+    schema = T.StructType([T.StructField("INGEST_DATE", T.DateType())]
+                          + [T.StructField(k, T.StringType()) for k in spec.group_keys]
+                          + [T.StructField(spec.count_name, T.LongType())])
+    return storage.scan_partitioned(spark, history, schema).select(*schema.fieldNames())
 
 
 def _written_days(spark: SparkSession, history: str) -> list[dt.date]:
     """Days already present in a gold history folder (from folder names only)."""
+    if not storage.path_exists(spark, history):
+        return []
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(history)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     days = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()

@@ -235,8 +235,10 @@ def gold_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold counts for every snapshot day, stored partitioned by day."""
     path = f"{storage.work_dir(spark, 'gold_history')}/gold_history"
     layers.write_gold_history(tables.brewery_feed(spark, tables_dir), path)
-    return storage.scan_partitioned(spark, path).select(
-        F.col("INGEST_DATE").cast("date").alias("INGEST_DATE"), *BREWERIES.group_keys, BREWERIES.count_name)
+    schema = T.StructType([T.StructField("INGEST_DATE", T.DateType())]
+                          + [T.StructField(k, T.StringType()) for k in BREWERIES.group_keys]
+                          + [T.StructField(BREWERIES.count_name, T.LongType())])
+    return storage.scan_partitioned(spark, path, schema).select(*schema.fieldNames())
 
 
 def silver_daily_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,13 +101,23 @@ def replace_day(df: DataFrame, root: str, day, day_col: str = "INGEST_DATE",
     writer.parquet(target)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def scan_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a partitioned Parquet tree; ``key=value`` folders come back as columns.
 
     With a schema, partition values keep their text ('007' and '7' stay distinct)
-    and an empty table reads as zero rows.  Stray non-Parquet files are ignored.
+    and an empty or never-written table reads as zero rows.  Stray non-Parquet
+    files are ignored.
     """
     require_paths(path=path)
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     reader = spark.read.option("pathGlobFilter", "*.parquet")
     if schema is not None:
         reader = reader.schema(schema)

@@ -52,3 +52,14 @@ def test_layer_jobs_reject_empty_dates(spark, data_dir, scratch):
     feed = tables.brewery_feed(spark, f"{data_dir}/sf0.001")
     with pytest.raises(ValueError):
         layers.write_gold_history(feed, f"{scratch}/g", " ")
+
+
+def test_empty_feed_gives_empty_histories(spark, data_dir, scratch):
+    feed = tables.brewery_feed(spark, f"{data_dir}/sf0.001").where(F.lit(False))
+    layers.write_gold_history(feed, f"{scratch}/gold")
+    from maltlake.sources import storage
+
+    out = storage.scan_partitioned(spark, f"{scratch}/gold", spark.createDataFrame([], "INGEST_DATE date, n long").schema)
+    assert out.count() == 0
+    pages = tables.api_pages(spark, f"{data_dir}/sf0.001").where(F.lit(False))
+    assert layers.backfill_daily_refresh(spark, pages, f"{scratch}/lake").count() == 0
