@@ -132,3 +132,15 @@ def location_clusters(current: DataFrame, k: int = 8, seed: int = 7, max_iter: i
     out = model.transform(feats).select("ID", *LOCATION_KEYS, "LATITUDE", "LONGITUDE", F.col("CLUSTER").cast("int"))
     return out.join(F.broadcast(centres), "CLUSTER").select(
         "ID", *LOCATION_KEYS, "LATITUDE", "LONGITUDE", "CLUSTER", "CENTRE_LATITUDE", "CENTRE_LONGITUDE")
+
+
+def position_coverage(current: DataFrame) -> DataFrame:
+    """Per country (NULL a value): rows, rows with a usable position, and their share.
+
+    Placeholder (0.0, 0.0), missing and out-of-range positions are not usable;
+    the share tells how far the geography reports can be trusted per country.
+    """
+    return current.groupBy("COUNTRY").agg(
+        F.count(F.lit(1)).alias("ROWS"),
+        F.count_if(F.coalesce(usable_position(), F.lit(False))).alias("USABLE_ROWS"),
+    ).withColumn("SHARE", F.col("USABLE_ROWS") / F.col("ROWS"))

@@ -373,6 +373,11 @@ def geo_grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.geo_grid_density(tables.brewery_current(spark, tables_dir))
 
 
+def position_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each country's breweries with a usable position."""
+    return geo.position_coverage(tables.brewery_current(spark, tables_dir))
+
+
 def nearby_breweries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of breweries within 100 metres."""
     return geo.nearby_breweries(tables.brewery_current(spark, tables_dir))
