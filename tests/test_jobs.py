@@ -65,3 +65,13 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     from maltlake.operators.aggregate import count_by
     p = count_by(cur)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<BREWERY_TYPE:string,COUNTRY:string,STATE:string,CITY:string>" in p
+
+
+def test_pair_searches_never_plan_all_pairs(spark, data_dir):
+    from maltlake.operators import dedup, geo, graph
+
+    cur = tables.brewery_current(spark, f"{data_dir}/sf0.01")
+    for df in (geo.nearby_breweries(cur), dedup.fuzzy_duplicate_names(cur), dedup.duplicate_candidates(cur),
+               graph.contact_edges(cur)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
