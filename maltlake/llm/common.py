@@ -35,7 +35,8 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20,
+           max_rows: int = 4096) -> Iterator[pa.RecordBatch]:
     """The batches cut so that ``column`` holds about ``max_bytes`` each: bounds a task's memory.
 
     A single longer text still makes a slice of its own; no text is cut.
@@ -43,7 +44,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 <<
     for batch in batches:
         start, held = 0, 0
         for i, n in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
-            if held and held + (n or 0) > max_bytes:
+            if i > start and (held + (n or 0) > max_bytes or i - start >= max_rows):
                 yield batch.slice(start, i - start)
                 start, held = i, 0
             held += n or 0
