@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maltlake.llm import exact_dedup, mixing, token_counts
+from maltlake.llm import exact_dedup, mixing, near_dedup, repeats, token_counts
 from maltlake.llm.common import settle, table
 from maltlake.sources.storage import work_dir
 
@@ -44,3 +44,14 @@ def token_report(spark: SparkSession, tables_dir: str, tokenizer: str | None = N
         spec = file.read()
     counts = token_counts.count_tokens(table(spark, tables_dir, "documents"), spec, cache or work_dir(spark, "token_counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, at 80 % of common four-word shingles."""
+    return near_dedup.near_duplicates(table(spark, tables_dir, "documents"), size=4, percent=80)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occurred before."""
+    cut = repeats.remove_repeats(table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
