@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maltlake.llm import exact_dedup, mixing, near_dedup, repeats, token_counts
+from maltlake.llm import exact_dedup, language, mixing, near_dedup, repeats, token_counts, toxicity
 from maltlake.llm.common import settle, table
 from maltlake.sources.storage import work_dir
 
@@ -55,3 +55,22 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that occurred before."""
     cut = repeats.remove_repeats(table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document; one in five is held out of the training."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    known = docs.where(~_held_out(5, 0)).join(table(spark, tables_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    scored = toxicity.fit(known).score(docs)
+    return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main language of every document and its passages; one document in three is held out of the training."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    found = language.identify(docs, language.fit(docs.where(~_held_out(3, 1))))
+    return found.select("doc_id", _held_out(3, 1).alias("held_out"), "lang_pred", "score", "spans")
