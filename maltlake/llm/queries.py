@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maltlake.llm import exact_dedup, language, mixing, near_dedup, repeats, token_counts, toxicity
+from maltlake.llm import decontaminate, exact_dedup, language, mixing, near_dedup, repeats, token_counts, toxicity
 from maltlake.llm.common import settle, table
 from maltlake.sources.storage import work_dir
 
@@ -26,11 +26,11 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = table(spark, tables_dir, "documents")
     sized = settle(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
-    mixed = mixing.mix(_with_quality(spark, tables_dir, sized), F.col("size"), weight=F.col("quality"))
+    mixed = mixing.mix(with_quality(spark, tables_dir, sized), F.col("size"), weight=F.col("quality"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "source")
 
 
-def _with_quality(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
+def with_quality(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
     good = table(spark, tables_dir, "labels").where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
     return docs.join(good, F.col("doc_id") == F.col("_good"), "left").withColumn(
         "quality", F.when(F.col("_good").isNotNull(), 2.0).otherwise(1.0)).drop("_good")
@@ -74,3 +74,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     found = language.identify(docs, language.fit(docs.where(~_held_out(3, 1))))
     return found.select("doc_id", _held_out(3, 1).alias("held_out"), "lang_pred", "score", "spans")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold half of a benchmark item or more, each with the item."""
+    return decontaminate.leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
