@@ -9,11 +9,12 @@ the sets' Jaccard similarity reaches the threshold; a group is whatever links co
    sketch (Mitzenmacher, Pagh and Pham, WWW 2014), whose XOR estimates high
    similarities closely.
 3. Every class is compared with one centre of each bucket, and its most similar
-   centre is confirmed on the full sets.  This joins a large group of near copies with
-   as many comparisons as it has members.
+   centres are confirmed on the full sets.  This joins a large group of near copies
+   with a few comparisons for each of its members.
 4. Buckets that still hold several groups are compared across the groups, in
-   blocks of bounded size.  Only pairs that the sketches let through are written
-   and confirmed.  No candidate is capped or skipped.
+   blocks of bounded size.  Pairs that the sketches let through are confirmed
+   there, and a block returns only the links that join its groups.  No candidate
+   is capped or skipped.
 
 With 40 bands of 5 samples, a pair at similarity 0.8 shares no bucket once in
 ten million pairs; more similar pairs are missed less often still.
@@ -36,9 +37,11 @@ from maltlake.operators.graph import connected_components
 BANDS, ROWS = 40, 5
 SKETCH_BITS = 1024
 #: Similarity by which an estimate may fall short of the threshold: five standard deviations at 200 samples.
-MARGIN = 0.2
+MARGIN = 0.15
+#: Most similar centres of a class that are confirmed first.
+CENTRES = 2
 #: Members of a bucket that one task compares with as many others.
-BLOCK = 2048
+BLOCK = 512
 #: Bits of a sort key that number the texts of a slice (4,096 at most); the others identify the shingle.
 TEXT_BITS = np.uint64(12)
 
@@ -107,18 +110,42 @@ def _estimate(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(similarity(np.bitwise_count(left ^ right).sum(axis=1)))
 
 
-def _across_groups(threshold: float):
-    def compare(members: pd.DataFrame) -> pd.DataFrame:
-        """Pairs of different groups in one block of a bucket that the sketches let through."""
-        m = members.drop_duplicates("id")
-        sketch = np.frombuffer(b"".join(m.sketch), np.uint64).reshape(len(m), -1)
-        n, group, ids, found = m.n.to_numpy(), m.group.to_numpy(), m.id.to_numpy(), []
-        for i in range(len(m) - 1):
-            other = i + 1 + np.flatnonzero((group[i + 1:] != group[i]) & (np.minimum(n[i + 1:], n[i]) >= threshold * np.maximum(n[i + 1:], n[i]) - 1e-9))
-            close = other[similarity(np.bitwise_count(sketch[other] ^ sketch[i]).sum(axis=1)) >= threshold - MARGIN]
-            found.append((np.minimum(ids[close], ids[i]), np.maximum(ids[close], ids[i])))
-        a, b = (np.concatenate(x) if found else np.zeros(0, np.int64) for x in (list(zip(*found)) or [[], []]))
-        return pd.DataFrame({"a": a, "b": b})
+def _across_groups(size: int, percent: int):
+    def compare(members: pa.Table) -> pa.Table:
+        """Links that join different groups in one block of a bucket, confirmed on the full sets."""
+        ids, n, group = (members.column(c).to_numpy() for c in ("id", "n", "group"))
+        sketch = np.frombuffer(b"".join(members.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
+        left, right, near = [], [], []
+        for i in range(len(ids) - 1):
+            j = i + 1 + np.flatnonzero(group[i + 1:] != group[i])
+            j = j[np.minimum(n[j], n[i]) * 100 >= percent * np.maximum(n[j], n[i])]
+            close = similarity(np.bitwise_count(sketch[j] ^ sketch[i]).sum(axis=1))
+            keep = close >= percent / 100 - MARGIN
+            left.append(np.full(keep.sum(), i))
+            right.append(j[keep])
+            near.append(close[keep])
+        left, right, near = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right, near))
+        asked = np.unique(np.append(left, right)).astype(np.int64)
+        texts = members.column("text").take(pa.array(asked)).combine_chunks()
+        keys = distinct_shingles(texts, size)
+        offsets, place = per_text(keys, len(asked)), dict(zip(asked.tolist(), range(len(asked))))
+        joined, links = {}, []
+
+        def root(x: int) -> int:
+            while joined.get(x, x) != x:
+                x = joined[x]
+            return x
+
+        for k in np.argsort(-near, kind="stable"):
+            i, j = int(left[k]), int(right[k])
+            a, b = root(int(group[i])), root(int(group[j]))
+            if a != b:
+                sets = [keys[offsets[place[x]]:offsets[place[x] + 1]] << TEXT_BITS for x in (i, j)]
+                common = len(np.intersect1d(*sets, assume_unique=True))
+                if 100 * common >= percent * (len(sets[0]) + len(sets[1]) - common):
+                    joined[max(a, b)] = min(a, b)
+                    links.append((ids[i], ids[j]))
+        return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
     return compare
 
 
@@ -181,33 +208,33 @@ def _links(classes: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     """Confirmed links that connect every two classes which any chain of links connects."""
     slim = classes.select("id", "n", "sketch")
     each = classes.select("id", F.explode("bands").alias("bucket"))
-    # Four rules choose centres, in turn by band, so one odd centre does not decide for all bands.
-    centre = F.min(F.struct(F.xxhash64("id", F.pmod("bucket", F.lit(4))).alias("rank"), F.col("id").alias("centre")))
+    # Every bucket picks its own centre, so a member of a large group meets many of them.
+    centre = F.min(F.struct(F.xxhash64("id", "bucket").alias("rank"), F.col("id").alias("centre")))
     buckets = each.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), centre.alias("c")).where("members > 1")
     shared = settle(each.join(buckets.select("bucket", "members", "c.centre"), "bucket"), "buckets")
-    threshold = percent / 100
     near = F.pandas_udf(_estimate, "double")
 
     pairs = shared.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
     seen = (pairs.join(slim.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("s_a")), "a")
             .join(slim.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("s_b")), "b")
             .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-            .select("a", "b", near("s_a", "s_b").alias("near")).where(F.col("near") >= threshold - MARGIN))
-    best = seen.groupBy("a").agg(F.max_by("b", F.struct("near", "b")).alias("b"))
+            .select("a", "b", near("s_a", "s_b").alias("near")).where(F.col("near") >= percent / 100 - MARGIN))
+    order = F.sort_array(F.collect_list(F.struct("near", "b")), asc=False)
+    best = seen.groupBy("a").agg(F.slice(order, 1, CENTRES).alias("best")).select("a", F.explode("best.b").alias("b"))
 
-    involved = shared.select("id").distinct()
-    held = settle(texts.join(involved, "id", "left_semi"), "shared_texts")
+    held = settle(texts.join(shared.select("id").distinct(), "id", "left_semi"), "shared_texts")
     first = settle(confirmed(best, held, size, percent), "first_links")
 
-    grouped = shared.join(_groups(first), "id", "left").select(
-        "bucket", "members", "id", F.coalesce("group", "id").alias("group"))
-    grouped = settle(grouped, "grouped")
-    mixed = grouped.groupBy("bucket").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo != hi").select("bucket")
+    grouped = settle(shared.join(_groups(first), "id", "left").select(
+        "bucket", "members", "id", F.coalesce("group", "id").alias("group")), "grouped")
+    # Similar texts share many bands: of buckets with the same members, one is enough.
+    mixed = grouped.groupBy("bucket", "members").agg(
+        F.min("group").alias("lo"), F.max("group").alias("hi"), F.bit_xor(F.xxhash64("id")).alias("who")).where("lo != hi")
+    mixed = mixed.groupBy("members", "who").agg(F.min("bucket").alias("bucket")).select("bucket")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    dealt = (grouped.join(mixed, "bucket").join(slim, "id")
+    dealt = (grouped.join(mixed, "bucket").join(slim, "id").join(held, "id")
              .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "id", "n", "group", "sketch"))
-    across = dealt.groupBy("bucket", "x", "y").applyInPandas(_across_groups(threshold), "a long, b long").distinct()
-    second = settle(confirmed(across, held, size, percent), "second_links")
-    return first.unionByName(second)
+             .select("bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "id", "n", "group", "sketch", "text"))
+    across = dealt.groupBy("bucket", "x", "y").applyInArrow(_across_groups(size, percent), "a long, b long")
+    return first.unionByName(settle(across.distinct(), "second_links"))
