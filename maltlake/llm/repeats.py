@@ -39,7 +39,8 @@ from maltlake.llm.word_hashes import mix, text_bytes
 CONTEXTS = 16
 OPEN, REPEATED, MIXED, PERIODIC = 0, 1, 2, 3
 RUN = np.dtype([("name", "<u8"), ("whole", "<u8"), ("id", "<i8"), ("at", "<i4"), ("n", "u1"), ("state", "u1")])
-WINDOW = np.dtype([("name", "<u8"), ("id", "<i8"), ("at", "<i4")])
+#: A mixed run and where its windows' identifiers lie among those sent with it.
+HEAD = np.dtype([("name", "<u8"), ("id", "<i8"), ("at", "<i4"), ("n", "u1")])
 SPAN = np.dtype([("id", "<i8"), ("at", "<i4"), ("n", "u1"), ("state", "u1")])
 _K1, _K2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -71,6 +72,16 @@ def identifiers(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray,
     return gram, whole, q
 
 
+def least_grams(gram: np.ndarray, size: int, reach: int) -> np.ndarray:
+    """At each of the first ``size`` places, the least scrambled identifier of ``reach`` q-grams from there."""
+    least, width = gram * _K2, 1
+    least ^= least >> np.uint64(31)
+    while width * 2 <= reach:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    return np.minimum(least[:size], least[reach - width:reach - width + size])
+
+
 def periodic(gram: np.ndarray, size: int, reach: int, most: int) -> np.ndarray | None:
     """Running count of windows that may equal another one less than ``most`` bytes away; None if there is none.
 
@@ -96,11 +107,8 @@ def runs(texts: pa.Array, ids: np.ndarray, length: int) -> np.ndarray:
     if not windows.sum():
         return np.zeros(0, RUN)
     gram, whole, q = identifiers(data, length)
-    least, width, reach = mix(gram), 1, length - q + 1
-    while width * 2 <= reach:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    least = np.minimum(least[:len(data)], least[reach - width:reach - width + len(data)])
+    reach = length - q + 1
+    least = least_grams(gram, len(data), reach)
     first = np.cumsum(windows) - windows
     text = np.repeat(np.arange(len(windows)), windows)
     place = np.arange(windows.sum()) - first[text]
@@ -173,12 +181,15 @@ def _spans(found: np.ndarray, buckets: int) -> pa.RecordBatch:
 
 
 PACKED = "bucket int, packed binary"
+#: Bytes of text whose identifiers are worked out at once: small enough for a processor's cache.
+SLICE = 1 << 20
 
 
 def _find_runs(length: int, buckets: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            found = refine(runs(part.column("text"), part.column("id").to_numpy(), length), CONTEXTS)
+            found = np.concatenate([runs(x.column("text"), x.column("id").to_numpy(), length) for x in slices([part], "text", SLICE)])
+            found = refine(found, CONTEXTS)
             bucket = _bucket(found["name"], buckets)
             known = np.isin(found["state"], (REPEATED, MIXED))
             found["name"][known] = found["whole"][known] = 0
@@ -203,48 +214,87 @@ def _positions(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return span, spans["at"][span] + np.arange(len(span)) - (np.cumsum(n) - n)[span]
 
 
+def _planes(rows: np.ndarray) -> bytes:
+    return rows.view(np.uint8).reshape(len(rows), -1).T.tobytes()
+
+
 def _open_windows(length: int, buckets: int):
     def opened(texts: pa.Table, spans: pa.Table) -> pa.Table:
-        """Identifiers of the single windows of mixed runs."""
+        """Mixed runs with an identifier of every window.
+
+        Equal windows are in runs of one name, so runs are dealt by name and 48
+        bits of each identifier suffice to tell a name's windows apart.
+        """
         found = unpack(spans.column("packed"), SPAN)
         found = np.sort(found[found["state"] == MIXED], order=["id", "at"])
-        made = []
-        for part in slices(texts.to_batches(), "text"):
+        heads, marks = [np.zeros(0, HEAD)], [np.zeros(0, np.uint64)]
+        for part in slices(texts.to_batches(), "text", SLICE):
             data, offsets = text_bytes(part.column("text"))
             ids = part.column("id").to_numpy()
             lo, hi = (np.searchsorted(found["id"], ids, side) for side in ("left", "right"))
-            if not (hi - lo).sum():
-                continue
             text = np.repeat(np.arange(len(ids)), hi - lo)
             mine = found[lo[text] + np.arange(len(text)) - (np.cumsum(hi - lo) - (hi - lo))[text]]
+            fits = mine["at"] + mine["n"] + length - 1 <= np.diff(offsets)[text]  # another text may share the key
+            text, mine = text[fits], mine[fits]
+            if not len(mine):
+                continue
+            gram, whole, q = identifiers(data, length)
+            head = np.zeros(len(mine), HEAD)
+            start = offsets[text] + mine["at"]
+            head["name"] = least_grams(gram, len(data), length - q + 1)[start]
+            head["id"], head["at"], head["n"] = mine["id"], mine["at"], mine["n"]
             span, at = _positions(mine)
-            inside = at + length <= np.diff(offsets)[text[span]]
-            span, at = span[inside], at[inside]
-            windows = np.zeros(len(at), WINDOW)
-            windows["name"] = identifiers(data, length)[1][offsets[text[span]] + at]
-            windows["id"], windows["at"] = mine["id"][span], at
-            made.append(windows)
-        made = np.concatenate(made) if made else np.zeros(0, WINDOW)
-        return pa.Table.from_batches([pack(made, _bucket(made["name"], buckets))])
+            heads.append(head)
+            marks.append(whole[offsets[text[span]] + at])
+        head, mark = np.concatenate(heads), np.concatenate(marks)
+        bucket, n = _bucket(head["name"], buckets), head["n"].astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        first = np.cumsum(n) - n
+        at = np.repeat(first[order], n[order]) + np.arange(len(mark)) - np.repeat(np.cumsum(n[order]) - n[order], n[order])
+        head, mark, bucket, ends = head[order], mark[at], bucket[order], np.append(0, np.cumsum(n[order]))
+        cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else [], len(bucket)).astype(np.int64)
+        packed = [(_planes(head[i:j]), mark[ends[i]:ends[j]].view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes())
+                  for i, j in zip(cuts[:-1], cuts[1:])]
+        return pa.table([pa.array(bucket[cuts[:-1]], pa.int32()), *[pa.array([x[k] for x in packed], pa.binary()) for k in (0, 1)]],
+                        ["bucket", "packed", "marks"])
     return opened
 
 
 def _settle_windows(buckets: int):
     def refined(group: pa.Table) -> pa.Table:
         """Windows that an earlier one equals."""
-        w = unpack(group.column("packed"), WINDOW)
-        w = w[np.argsort(w["name"], kind="stable")]
-        same = np.append(False, w["name"][1:] == w["name"][:-1]) if len(w) else np.zeros(0, bool)
-        w = np.sort(w[same | np.append(same[1:], False)] if len(w) else w, order=["name", "id", "at"])
-        new = np.append(True, w["name"][1:] != w["name"][:-1]) if len(w) else np.zeros(0, bool)
+        head = unpack(group.column("packed"), HEAD)
+        marks = [np.frombuffer(x, np.uint8).reshape(6, -1).T for x in group.column("marks").to_pylist()]
+        mark = np.zeros((int(head["n"].sum(dtype=np.int64)), 8), np.uint8)
+        mark[:, :6] = np.concatenate(marks)
+        span, at = _positions(head)
+        name = _join(mark.reshape(-1).view(np.uint64), head["name"][span])
+        order = np.argsort(name, kind="stable")
+        same = np.append(False, name[order][1:] == name[order][:-1])
+        some = order[same | np.append(same[1:], False)]
+        some = some[np.lexsort((at[some], head["id"][span[some]], name[some]))]
+        name, ids, at = name[some], head["id"][span[some]], at[some]
+        new = np.append(True, name[1:] != name[:-1])[:len(name)]
         first = np.flatnonzero(new)[np.cumsum(new) - 1]
-        w = w[(w["id"] != w["id"][first]) | (w["at"] != w["at"][first])]
-        out = np.zeros(len(w), RUN)
-        out["id"], out["at"], out["n"], out["state"] = w["id"], w["at"], 1, REPEATED
-        return pa.Table.from_batches([_spans(out, buckets)])
+        later = (ids != ids[first]) | (at != at[first])
+        out = np.zeros(later.sum(), SPAN)
+        out["id"], out["at"], out["n"], out["state"] = ids[later], at[later], 1, REPEATED
+        return pa.Table.from_batches([_spans(_merged(out), buckets)])
     return refined
 
 
+def _merged(spans: np.ndarray) -> np.ndarray:
+    """Single windows joined into spans of up to 255 neighbours."""
+    spans = np.sort(spans, order=["id", "at"])
+    new = np.append(True, (spans["id"][1:] != spans["id"][:-1]) | (spans["at"][1:] != spans["at"][:-1] + 1))[:len(spans)]
+    start = np.flatnonzero(new)
+    since = np.arange(len(spans)) - np.repeat(start, np.diff(np.append(start, len(spans))))
+    start = np.flatnonzero(since % 255 == 0)
+    out = spans[start]
+    out["n"] = np.diff(np.append(start, len(spans)))
+    return out
+
+
 def _cut(length: int):
     def cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
         """What is left of every text, with how much went."""
@@ -297,7 +347,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     free_shuffles(spark)
 
     dealt = texts.withColumn("bucket", F.pmod("id", F.lit(buckets)).cast("int")).groupBy("bucket")
-    opened = dealt.cogroup(spans.groupBy("bucket")).applyInArrow(_open_windows(length, buckets), PACKED)
+    opened = dealt.cogroup(spans.groupBy("bucket")).applyInArrow(_open_windows(length, buckets), f"{PACKED}, marks binary")
     more = settle(opened.groupBy("bucket").applyInArrow(_settle_windows(buckets), PACKED), "windows")
     free_shuffles(spark)
 
