@@ -41,7 +41,7 @@ def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     text = np.repeat(np.arange(len(n)), n)
     at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + offsets[text]
     code = np.zeros(len(data), np.uint64)
-    for i in range(ORDER):
+    for i in range(min(ORDER, len(data))):
         code[:len(data) - i] = (code[:len(data) - i] << np.uint64(8)) | data[i:]
     return code[at].astype(np.int64), text, np.cumsum(data == 32)[at + ORDER - 1]
 
