@@ -23,7 +23,7 @@ from maltlake.sources import api, bronze, storage
 log = logging.getLogger(__name__)
 
 
-def _as_date(date: dt.date | str | None) -> dt.date:
+def as_date(date: dt.date | str | None) -> dt.date:
     if date is None or (isinstance(date, str) and not date.strip()):
         raise ValueError("date must be given")
     return date if isinstance(date, dt.date) else dt.date.fromisoformat(str(date))
@@ -33,7 +33,7 @@ def clean_day(records: DataFrame, date: dt.date | str | None = None, spec: Table
               *, strip: bool = False) -> DataFrame:
     """Silver rows of one day's raw records (all rows when ``date`` is None)."""
     if date is not None:
-        records = records.where(F.col("ingest_date") == F.lit(_as_date(date)))
+        records = records.where(F.col("ingest_date") == F.lit(as_date(date)))
     return clean_records(records, spec, strip=strip)
 
 
@@ -67,6 +67,8 @@ def silver_to_gold(spark: SparkSession, silver_path: str, gold_path: str, spec:
     with a NULL key.
     """
     storage.require_paths(silver_path=silver_path, gold_path=gold_path)
+    if not storage.path_exists(spark, silver_path):
+        raise FileNotFoundError(f"no silver table at {silver_path}; gold is left as it is")
     try:
         silver = storage.scan_partitioned(spark, silver_path, spec.silver_schema)
         gold = (count_by_non_null if drop_null_keys else count_by)(silver, spec.group_keys, spec.count_name)
@@ -88,7 +90,7 @@ def land_responses(api_pages: DataFrame, bronze_root: str, quarantine_root: str,
     days present are replaced.
     """
     storage.require_paths(bronze_root=bronze_root, quarantine_root=quarantine_root)
-    day = None if date is None else _as_date(date)
+    day = None if date is None else as_date(date)
     if day is not None:
         api_pages = api_pages.where(F.col("ingest_date") == F.lit(day))
     usable, rejected = api.split_bodies(api.choose_responses(api_pages))
@@ -100,7 +102,7 @@ def land_responses(api_pages: DataFrame, bronze_root: str, quarantine_root: str,
 def bronze_records(spark: SparkSession, bronze_root: str, date: dt.date | str | None = None) -> DataFrame:
     """Raw records of the landed bronze (one day, or all), one row per array element."""
     docs = (bronze.read_bronze(spark, bronze_root) if date is None
-            else bronze.read_bronze_snapshot(spark, bronze_root, _as_date(date)))
+            else bronze.read_bronze_snapshot(spark, bronze_root, as_date(date)))
     return api.explode_records(docs)
 
 
@@ -117,12 +119,12 @@ def daily_refresh(spark: SparkSession, api_pages: DataFrame, root: str, date: dt
     sorted file without NULL-key groups.
     """
     storage.require_paths(root=root)
-    day = _as_date(date)
+    day = as_date(date)
     root = root.rstrip("/")
     bronze_root, silver_path, gold_path = f"{root}/bronze", f"{root}/silver", f"{root}/gold"
     land_responses(api_pages, bronze_root, f"{root}/quarantine", day)
     records = bronze_records(spark, bronze_root, day)
-    if append and existing_silver is not None:
+    if append and existing_silver is not None and not storage.path_exists(spark, silver_path):
         storage.append_partitioned(existing_silver.select(*spec.silver_schema.fieldNames()),
                                    silver_path, spec.partition_keys)
     bronze_to_silver(records.withColumn("ingest_date", F.lit(day)), silver_path, None, spec,
@@ -149,14 +151,19 @@ def backfill_daily_refresh(spark: SparkSession, api_pages: DataFrame, root: str,
     Days are processed in steps of ``days_per_step``; each step lands its days'
     bronze and writes their gold into ``gold_history/INGEST_DATE=D`` with
     dynamic partition overwrite, so a stopped backfill resumes with the days
-    not yet written and a redone day (``redo``) replaces only itself.  A day is
+    not yet written.  A redone day (``redo``) replaces only itself, and as a whole:
+    without a usable page it ends up with no bronze and no gold.  A day is
     done when its gold folder exists; the list of days is one small aggregate.
     """
     storage.require_paths(root=root)
     root = root.rstrip("/")
     bronze_root, history = f"{root}/bronze", f"{root}/gold_history"
     wanted = sorted(r[0] for r in api_pages.select("ingest_date").distinct().collect())
-    done = set(_written_days(spark, history)) - set(redo)
+    done = set(_written_days(spark, history))
+    for day in sorted(done & set(redo)):
+        land_responses(api_pages, bronze_root, f"{root}/quarantine", day)
+        silver = clean_records(bronze_records(spark, bronze_root, day), spec).withColumn("INGEST_DATE", F.lit(day))
+        storage.replace_day(gold_history_by_day(silver, spec), history, day)
     todo = [d for d in wanted if d not in done]
     for i in range(0, len(todo), max(1, days_per_step)):
         step = todo[i:i + days_per_step]
@@ -203,7 +210,7 @@ def upsert_silver(spark: SparkSession, silver_path: str, feed: DataFrame, date:
     storage.require_paths(silver_path=silver_path)
     storage.checkpoint_dir(spark)
     current = storage.scan_partitioned(spark, silver_path, spec.silver_schema)
-    merged = upsert_latest(current, feed, _as_date(date), spec).checkpoint()
+    merged = upsert_latest(current, feed, as_date(date), spec).checkpoint()
     storage.write_partitioned(merged, silver_path, spec.partition_keys)
     return storage.scan_partitioned(spark, silver_path, spec.silver_schema)
 
@@ -222,7 +229,7 @@ def write_silver_history(feed: DataFrame, root: str, date: dt.date | str | None
     if date is None:
         storage.replace_partitions(silver_history(feed, spec), root, ["INGEST_DATE", *spec.partition_keys])
         return
-    day = _as_date(date)
+    day = as_date(date)
     rows = silver_history(feed.where(F.col("ingest_date") == F.lit(day)), spec)
     storage.replace_day(rows, root, day, keys=spec.partition_keys)
 
@@ -236,5 +243,5 @@ def write_gold_history(feed: DataFrame, root: str, date: dt.date | str | None =
     if date is None:
         storage.replace_partitions(gold_history(feed, spec), root, ["INGEST_DATE"])
         return
-    day = _as_date(date)
+    day = as_date(date)
     storage.replace_day(gold_history(feed.where(F.col("ingest_date") == F.lit(day)), spec), root, day)

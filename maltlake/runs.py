@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from maltlake.operators.clean import clean_records
 from maltlake.operators import aggregate, classify, clean, dedup, geo, graph, history, quality, reports, sketches
 from maltlake.plans import layers
-from maltlake.schema import BREWERIES, RAW_FIELDS
+from maltlake.schema import BREWERIES, RAW_FIELDS, RAW_RECORD_SCHEMA
 from maltlake.sources import api, bronze, storage, tables
 
 
@@ -31,6 +31,11 @@ def latest_day(df: DataFrame, col: str = "ingest_date") -> dt.date | None:
     return df.agg(F.max(col)).first()[0]
 
 
+def chosen_day(date: dt.date | str | None, df: DataFrame) -> dt.date | None:
+    """``date``, or the latest day of ``df`` if it is None; an empty or malformed date is an error."""
+    return latest_day(df) if date is None else layers.as_date(date)
+
+
 def previous_day(df: DataFrame, day: dt.date, col: str = "ingest_date") -> dt.date | None:
     return df.where(F.col(col) < F.lit(day)).agg(F.max(col)).first()[0]
 
@@ -46,7 +51,7 @@ def latest_usable_day(spark: SparkSession, tables_dir: str) -> dt.date | None:
 def daily_refresh(spark: SparkSession, tables_dir: str, date: dt.date | str | None = None) -> DataFrame:
     """Land one day of API responses, rebuild silver and publish gold; returns gold."""
     pages = tables.api_pages(spark, tables_dir)
-    day = date or latest_day(pages)
+    day = chosen_day(date, pages)
     return layers.daily_refresh(spark, pages, storage.work_dir(spark, "daily_refresh"), day)
 
 
@@ -54,7 +59,7 @@ def daily_refresh_append_mode(spark: SparkSession, tables_dir: str,
                               date: dt.date | str | None = None) -> DataFrame:
     """The alternate daily job: strip whitespace, append to the current silver, one sorted gold file."""
     pages = tables.api_pages(spark, tables_dir)
-    day = date or latest_day(pages)
+    day = chosen_day(date, pages)
     current = tables.brewery_current(spark, tables_dir)
     gold = layers.daily_refresh(spark, pages, storage.work_dir(spark, "daily_refresh_append"), day,
                                 strip=True, append=True, existing_silver=current)
@@ -77,7 +82,7 @@ def backfill_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_to_silver(spark: SparkSession, tables_dir: str, date: dt.date | str | None = None) -> DataFrame:
     """Clean one day of landed records into silver partitioned by location; returns silver."""
     feed = tables.brewery_feed(spark, tables_dir)
-    day = date or latest_day(feed)
+    day = chosen_day(date, feed)
     path = f"{storage.work_dir(spark, 'bronze_to_silver')}/silver"
     return layers.bronze_to_silver(feed, path, day).select(*BREWERIES.silver_schema.fieldNames())
 
@@ -86,7 +91,7 @@ def bronze_to_silver_strip_append(spark: SparkSession, tables_dir: str,
                                   date: dt.date | str | None = None) -> DataFrame:
     """Strip all whitespace, clean one day and append it to a copy of the current silver."""
     feed = tables.brewery_feed(spark, tables_dir)
-    day = date or latest_day(feed)
+    day = chosen_day(date, feed)
     path = f"{storage.work_dir(spark, 'silver_append')}/silver"
     storage.append_partitioned(tables.brewery_current(spark, tables_dir), path, BREWERIES.partition_keys)
     return layers.bronze_to_silver(feed, path, day, strip=True, append=True).select(
@@ -96,7 +101,7 @@ def bronze_to_silver_strip_append(spark: SparkSession, tables_dir: str,
 def silver_stringified_nulls(spark: SparkSession, tables_dir: str, date: dt.date | str | None = None) -> DataFrame:
     """Clean one day the stringify-first way: missing text becomes NONE, coordinates DOUBLE."""
     feed = tables.brewery_feed(spark, tables_dir)
-    day = date or latest_day(feed)
+    day = chosen_day(date, feed)
     return clean_records(feed.where(F.col("ingest_date") == F.lit(day)), BREWERIES, strip=True, null_text="None",
                          coordinate_type=T.DoubleType())
 
@@ -215,6 +220,7 @@ def validate_records_quarantine(spark: SparkSession, tables_dir: str) -> DataFra
     Writes ``quarantine`` (failing rows with their failed rules, by day) and
     ``silver`` (passing rows cleaned, by day) and returns failures per day and rule.
     """
+    quality.check_required_columns(spark.read.parquet(tables.brewery_feed_path(tables_dir)))  # before a schema is declared
     root = storage.work_dir(spark, "validate_records")
     marked = quality.mark_rule_failures(tables.brewery_feed(spark, tables_dir))
     storage.replace_partitions(marked.where(F.size("failed_rules") > 0), f"{root}/quarantine", ["ingest_date"])
@@ -258,8 +264,8 @@ def snapshot_diff(spark: SparkSession, tables_dir: str, day1: dt.date | str | No
                   day2: dt.date | str | None = None) -> DataFrame:
     """Breweries added, removed or changed between two days (default: the last two feed days)."""
     feed = tables.brewery_feed(spark, tables_dir)
-    d2 = day2 or latest_day(feed)
-    d1 = day1 or previous_day(feed, d2)
+    d2 = chosen_day(day2, feed)
+    d1 = previous_day(feed, d2) if day1 is None else layers.as_date(day1)
     return history.snapshot_diff(feed, d1, d2)
 
 
@@ -311,7 +317,7 @@ def vanished_breweries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_upsert_latest(spark: SparkSession, tables_dir: str, date: dt.date | str | None = None) -> DataFrame:
     """Merge the latest day's cleaned records into a copy of the current silver by id; returns it."""
     feed = tables.brewery_feed(spark, tables_dir)
-    day = date or latest_day(feed)
+    day = chosen_day(date, feed)
     path = f"{storage.work_dir(spark, 'silver_upsert')}/silver"
     storage.write_partitioned(tables.brewery_current(spark, tables_dir), path, BREWERIES.partition_keys)
     return layers.upsert_silver(spark, path, feed, day)
@@ -320,7 +326,7 @@ def silver_upsert_latest(spark: SparkSession, tables_dir: str, date: dt.date | s
 def silver_reconcile(spark: SparkSession, tables_dir: str, date: dt.date | str | None = None) -> DataFrame:
     """Per location: current silver against the cleaned day (default: latest feed day)."""
     feed = tables.brewery_feed(spark, tables_dir)
-    day = date or latest_day(feed)
+    day = chosen_day(date, feed)
     return reports.silver_reconcile(tables.brewery_current(spark, tables_dir), feed, day)
 
 
@@ -520,10 +526,8 @@ def order_by_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current silver and the latest feed day's cleaned rows, aligned by name."""
-    feed = tables.brewery_feed(spark, tables_dir)
-    day = latest_day(feed)
-    new = clean_records(feed.where(F.col("ingest_date") == F.lit(day)), BREWERIES, keep=["ingest_date"])
+    """Current silver and every cleaned row of the feed, aligned by name."""
+    new = clean_records(tables.brewery_feed(spark, tables_dir), BREWERIES, keep=["ingest_date"])
     return storage.union_by_name(tables.brewery_current(spark, tables_dir), new)
 
 
@@ -544,11 +548,11 @@ def read_bronze_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed bronze lines scanned as JSON with a declared schema, malformed lines failing the read."""
-    root = storage.work_dir(spark, "scan_json")
+    """The records of all usable API pages, stored as files of JSON arrays and scanned: one row per array element."""
+    path = f"{storage.work_dir(spark, 'scan_json')}/pages"
     usable, _ = api.split_bodies(api.choose_responses(tables.api_pages(spark, tables_dir)))
-    bronze.land_bronze(usable, f"{root}/bronze")
-    return bronze.scan_json(spark, f"{root}/bronze", bronze.BRONZE_SCHEMA)
+    usable.select(F.regexp_replace("body", "[\\r\\n]+", " ")).write.text(path)
+    return bronze.scan_json(spark, path, RAW_RECORD_SCHEMA)
 
 
 def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:

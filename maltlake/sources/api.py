@@ -23,7 +23,10 @@ LINEAGE = ("response_id", "ingest_date", "page")
 def body_elements(body: str | Column = "body") -> Column:
     """The body's top-level array elements as JSON text; NULL unless the body is one JSON array."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, "array<string>")
+    # Within brackets of its own the body must be the only element: Spark's parser ignores what follows an array.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    whole = F.from_json(F.concat(F.lit("["), b, F.lit("]")), "array<array<string>>", strict)
+    return F.when(F.size(whole) == 1, whole[0])
 
 
 def is_json_array(body: str | Column = "body") -> Column:

@@ -18,6 +18,10 @@ def brewery_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(_path(tables_dir, "brewery_feed"))
 
 
+def brewery_feed_path(tables_dir: str) -> str:
+    return _path(tables_dir, "brewery_feed")
+
+
 def api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw API responses, one row per HTTP request."""
     return spark.read.schema(API_PAGES_SCHEMA).parquet(_path(tables_dir, "api_pages"))

@@ -176,22 +176,24 @@ def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
-def stream_api_pages_to_records(responses: DataFrame, path: str, checkpoint: str, *, retry_window: str = "7 days",
+def stream_api_pages_to_records(responses: DataFrame, path: str, checkpoint: str, *,
                                 available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Parse status-200 responses into records as they arrive, one response per page.
 
-    Retries of a page are dropped by key within ``retry_window`` of its day.
+    Retries of a page are dropped by day and page number, however late they come; the
+    state holds one small row per page, so no late page is lost.
     Each batch writes ``records`` and ``quarantine`` under its own epoch folder.
     """
-    ok = (responses.where(F.col("status") == 200).withColumn("_day", day_instant(F.col("ingest_date")))
-          .withWatermark("_day", retry_window).dropDuplicates(["_day", "page"]).drop("_day"))
+    ok = responses.where(F.col("status") == 200).dropDuplicates(["ingest_date", "page"])
     base = path.rstrip("/")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()  # both outputs must see the same response of a page
         usable, rejected = api.split_bodies(batch)
         api.explode_records(usable).write.mode("overwrite").parquet(f"{base}/records/epoch={epoch_id}")
         (rejected.select("response_id", "ingest_date", "page", "reason").write.mode("overwrite")
          .parquet(f"{base}/quarantine/epoch={epoch_id}"))
+        batch.unpersist()
 
     writer = ok.writeStream.foreachBatch(write)
     return _start(writer, checkpoint, available_now, processing_time)

@@ -17,11 +17,12 @@ def spark():
         .appName("maltlake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="maltlake-tables-"))
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if "spark.checkpoint.dir" not in os.environ.get("PYSPARK_SUBMIT_ARGS", ""):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="maltlake-ckpt-"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="maltlake-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
