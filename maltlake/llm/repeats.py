@@ -117,8 +117,8 @@ def runs(texts: pa.Array, ids: np.ndarray, length: int) -> np.ndarray:
     new = np.append(True, (name[1:] != name[:-1]) | (text[1:] != text[:-1]))
     start = np.flatnonzero(new)
     since = np.arange(len(name)) - np.repeat(start, np.diff(np.append(start, len(name))))
-    most = min(64, reach)
-    start = np.flatnonzero(since % most == 0)  # the first and last window of a run cover all of it
+    most = min(reach, 255)
+    start = np.flatnonzero(since % most == 0)  # only periodic text is cut here; the first and last window of a run cover all of it
     n = np.diff(np.append(start, len(name)))
     out = np.zeros(len(start), RUN)
     out["name"], out["id"], out["at"], out["n"] = name[start], ids[text[start]], place[start], n
