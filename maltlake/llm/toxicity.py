@@ -56,11 +56,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def log_ratios(counts: DataFrame) -> DataFrame:
-    """(gram, ratio): log of the toxic over the ordinary probability of a gram's last byte.
+    """(gram, ratio, telling): log of the toxic over the ordinary probability of a gram's last byte.
 
     ``counts`` has each class's count of every gram.  A row with a negative
     gram, -1 - context, holds the ratio for bytes not seen after that context,
-    where only the weights of the shared backoff differ.
+    where only the weights of the shared backoff differ.  ``telling`` is what a
+    score would be off by without the row.
     """
     context, suffix = F.shiftright("gram", 8), F.col("gram").bitwiseAND(F.lit((1 << (8 * ORDER - 8)) - 1))
     each = counts.withColumn("context", context).withColumn("suffix", suffix)
@@ -81,10 +82,11 @@ def log_ratios(counts: DataFrame) -> DataFrame:
         own = F.when(F.col(f"{c}_all") > 0, F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.col(f"{c}_all")).otherwise(0.0)
         return own + weight(c) * F.col("backoff")
 
+    backed_off = F.log(weight("toxic") / weight("plain"))
     seen = each.join(of_context, "context").join(backoff, "suffix").select(
-        "gram", F.log(chance("toxic") / chance("plain")).alias("ratio"))
-    unseen = of_context.select((-1 - F.col("context")).alias("gram"), F.log(weight("toxic") / weight("plain")).alias("ratio"))
-    return seen.unionByName(unseen)
+        "gram", F.log(chance("toxic") / chance("plain")).alias("ratio"), backed_off.alias("backed_off"))
+    unseen = of_context.select((-1 - F.col("context")).alias("gram"), backed_off.alias("ratio"), F.lit(0.0).alias("backed_off"))
+    return seen.unionByName(unseen).select("gram", "ratio", F.abs(F.col("ratio") - F.col("backed_off")).alias("telling"))
 
 
 def evidence(texts: pa.Array, model: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -150,8 +152,8 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Toxici
         (F.pmod(F.xxhash64(text), F.lit(4)) == 0).alias("kept_back"))
     counted = rows.where("not kept_back").select("text", "toxic").mapInArrow(_count, "gram long, toxic long, plain long")
     counts = settle(counted.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain")), "grams")
-    telling = settle(log_ratios(counts), "ratios").where("abs(ratio) > 0.01").orderBy(F.desc(F.abs("ratio")), "gram").limit(MOST_GRAMS)
-    table = telling.toArrow().sort_by("gram")
+    telling = settle(log_ratios(counts), "ratios").where("telling > 0.001").orderBy(F.desc("telling"), "gram").limit(MOST_GRAMS)
+    table = telling.select("gram", "ratio").toArrow().sort_by("gram")
     model = ToxicityModel(spark.sparkContext.broadcast(
         (table.column("gram").to_numpy(), table.column("ratio").to_numpy().astype(np.float32))))
     back = rows.where("kept_back").select(F.col("toxic").cast("int").alias("id"), "text")
