@@ -46,11 +46,11 @@ def free_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20,
+def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 << 20,
            max_rows: int = 4096) -> Iterator[pa.RecordBatch]:
     """The batches cut so that ``column`` holds about ``max_bytes`` each: bounds a task's memory.
 
-    A single longer text still makes a slice of its own; no text is cut.
+    Hashing words takes about 30 times the bytes of a slice, and larger slices are no faster.  A single longer text still makes a slice of its own; no text is cut.
     """
     for batch in batches:
         start, held = 0, 0

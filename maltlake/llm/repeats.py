@@ -187,7 +187,7 @@ SLICE = 1 << 20
 
 def _find_runs(length: int, buckets: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", 8 << 20):
             found = np.concatenate([runs(x.column("text"), x.column("id").to_numpy(), length) for x in slices([part], "text", SLICE)])
             found = refine(found, CONTEXTS)
             bucket = _bucket(found["name"], buckets)
