@@ -102,7 +102,6 @@ def fetch_json(requests_df: DataFrame, url_col: str = "url", *, timeout: float =
         import urllib.request
 
         for batch in batches:
-            rows = []
             for url in batch["url"]:
                 with urllib.request.urlopen(url, timeout=timeout) as resp:
                     status = getattr(resp, "status", None) or 200
@@ -110,8 +109,8 @@ def fetch_json(requests_df: DataFrame, url_col: str = "url", *, timeout: float =
                         raise RuntimeError(f"HTTP {status} for {url}")
                     text = resp.read().decode("utf-8")
                 json.loads(text)
-                rows.append((url, int(status), dt.datetime.now(), text))
-            yield pd.DataFrame(rows, columns=["url", "status", "fetched_at", "body"])
+                # One body at a time, so that a task never holds more than one.
+                yield pd.DataFrame([(url, int(status), dt.datetime.now(), text)], columns=["url", "status", "fetched_at", "body"])
 
     return df.mapInPandas(fetch, "url string, status int, fetched_at timestamp_ntz, body string")
 
@@ -121,7 +120,7 @@ def fetch_responses(requests_df: DataFrame, date, url_col: str = "url", *, timeo
     """Fetch a day's page URLs into the raw-response layout the daily job reads.
 
     The page number comes from the URL's ``page=N`` query parameter (or a
-    ``pageN`` path segment); ``response_id`` is a hash of URL and fetch time.
+    ``pageN`` path segment; NULL without either); ``response_id`` is a hash of URL and fetch time.
     """
     fetched = fetch_json(requests_df, url_col, timeout=timeout, partitions=partitions)
     page = F.coalesce(F.regexp_extract("url", r"[?&]page=(\d+)", 1), F.lit(""))
@@ -130,7 +129,7 @@ def fetch_responses(requests_df: DataFrame, date, url_col: str = "url", *, timeo
         F.xxhash64("url", "fetched_at").alias("response_id"),
         F.lit(date).cast("date").alias("ingest_date"),
         "url",
-        page.cast("int").alias("page"),
+        page.try_cast("int").alias("page"),
         "status",
         F.lit("application/json").alias("content_type"),
         "fetched_at",
