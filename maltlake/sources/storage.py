@@ -3,17 +3,17 @@
 Silver is partitioned by location.  Before a partitioned write the rows are
 rebalanced on the partition keys: adaptive execution then splits a hot
 partition (one city may hold a tenth of all rows) over several tasks and files,
-while every small partition still lands in one file instead of one file per
-task.  On a tiny input adaptive execution coalesces the rebalance into one
-writer task, so a write with thousands of small folders is bound by per-file
-overhead there; on large inputs it sizes writer tasks to the advisory
-partition size.
+while a small partition lands in one file instead of one file per task (or in a
+few, if it shares a shuffle partition with a hot one).  A write with many small folders costs time per file, not per byte, so
+small inputs are kept on all cores instead of being merged into one writer task
+(:func:`spread_writers`).
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,34 +54,39 @@ def rebalanced(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *keys) if keys else df
 
 
+@contextmanager
+def spread_writers(spark: SparkSession) -> Iterator[None]:
+    """Let adaptive execution keep small writer tasks for the writes run inside."""
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4k")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Replace the whole table at ``path`` with ``df``, partitioned by ``keys``."""
     require_paths(path=path)
-    (
-        rebalanced(df, keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*keys)
-        .parquet(path)
-    )
+    writer = rebalanced(df, keys).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    with spread_writers(df.sparkSession):
+        writer.partitionBy(*keys).parquet(path)
 
 
 def append_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Add files under the partition layout; no existing file is deleted."""
     require_paths(path=path)
-    rebalanced(df, keys).write.mode("append").partitionBy(*keys).parquet(path)
+    with spread_writers(df.sparkSession):
+        rebalanced(df, keys).write.mode("append").partitionBy(*keys).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions stay."""
     require_paths(path=path)
-    (
-        rebalanced(df, keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .parquet(path)
-    )
+    writer = rebalanced(df, keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    with spread_writers(df.sparkSession):
+        writer.partitionBy(*keys).parquet(path)
 
 
 def replace_day(df: DataFrame, root: str, day, day_col: str = "INGEST_DATE",
@@ -98,7 +103,8 @@ def replace_day(df: DataFrame, root: str, day, day_col: str = "INGEST_DATE",
     writer = rebalanced(out, keys).write.mode("overwrite")
     if keys:
         writer = writer.option("partitionOverwriteMode", "static").partitionBy(*keys)
-    writer.parquet(target)
+    with spread_writers(df.sparkSession):
+        writer.parquet(target)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

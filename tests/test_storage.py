@@ -157,3 +157,25 @@ def test_relanding_a_day_without_usable_pages_empties_it(spark, scratch):
     assert left == {(d1, 1)}
     q = spark.read.parquet(f"{scratch}/quarantine").collect()
     assert [(r.response_id, str(r.ingest_date)) for r in q] == [(3, "2025-01-02")]
+
+
+def test_small_partitioned_writes_use_several_tasks_and_split_only_hot_partitions(spark, scratch):
+    rows = spark.range(40_000).select(
+        F.when(F.col("id") < 20_000, F.lit("HOT")).otherwise(F.concat(F.lit("C"), F.col("id") % 40)).alias("CITY"),
+        F.sha2(F.col("id").cast("string"), 256).alias("NAME"))
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "200k")
+    try:
+        storage.write_partitioned(rows.repartition(8), f"{scratch}/t", ["CITY"])
+    finally:
+        spark.conf.set(setting, before)
+    files = {d: os.listdir(f"{scratch}/t/{d}") for d in os.listdir(f"{scratch}/t") if d.startswith("CITY=")}
+    parts = {d: [f for f in names if f.endswith(".parquet")] for d, names in files.items()}
+    assert len(parts.pop("CITY=HOT")) > 1
+    # Cities that share the hot city's shuffle partition may be split with it; no other is.
+    bucket = F.pmod(F.hash("CITY"), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    buckets = {f"CITY={r[0]}": r[1] for r in rows.select("CITY", bucket).distinct().collect()}
+    apart = [len(names) for d, names in parts.items() if buckets[d] != buckets["CITY=HOT"]]
+    assert len(apart) > 20 and set(apart) == {1}
+    assert len({name.split("-")[1] for names in parts.values() for name in names}) > 1
