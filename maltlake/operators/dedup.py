@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maltlake.schema import LOCATION_KEYS
+from maltlake.functions.coords import usable_position
+from maltlake.schema import LOCATION_KEYS, SILVER_COLUMNS
 
 
 def name_key(name: Column) -> Column:
@@ -31,6 +32,45 @@ def duplicate_candidates(current: DataFrame) -> DataFrame:
             .withColumn("N", F.size("IDS").cast("int")).where(F.col("N") >= 2))
 
 
+def master_breweries(current: DataFrame) -> DataFrame:
+    """One record per brewery, merged from the rows with its name key and location.
+
+    Rows without a usable name describe the same brewery when location and ID
+    agree.  Each text column takes its most frequent value (ties: the least),
+    the position comes from one of the rows.  Rows are first counted per
+    (brewery, column, value), so a brewery with very many rows is spread over tasks and
+    reaches the last grouping as its distinct values only.
+    """
+    key = F.when(F.col("NAME") != "UNKNOWN", F.nullif(name_key(F.col("NAME")), F.lit("")))
+    brewery = [*LOCATION_KEYS, "_key", "_id"]
+    texts = [c for c in SILVER_COLUMNS if c not in ("ID", "LATITUDE", "LONGITUDE", *LOCATION_KEYS)]
+    position = F.when(usable_position(), F.concat_ws(" ", "LATITUDE", "LONGITUDE"))
+    cells = F.array(*[F.struct(F.lit(name).alias("column"), value.alias("value")) for name, value in
+                      [("ID", F.col("ID")), ("POSITION", position), *[(c, F.col(c)) for c in texts]]])
+    counts = (current.withColumn("_key", key).withColumn("_id", F.when(F.col("_key").isNull(), F.col("ID")))
+              .select(*brewery, F.inline(cells)).groupBy(*brewery, "column", "value").agg(F.count(F.lit(1)).alias("n")))
+
+    def among(column: str, value: Column) -> Column:
+        return F.when(F.col("column") == column, value)
+
+    def most_frequent(column: str) -> Column:
+        known = ~F.col("value").isin("", "UNKNOWN")
+        best = F.min(F.when(known, among(column, F.struct((-F.col("n")).alias("n"), "value"))))
+        return F.coalesce(best["value"], F.lit("UNKNOWN")).alias(column)
+
+    parts = F.split("value", " ")
+    place = F.struct(parts[0].cast("float").alias("LATITUDE"), parts[1].cast("float").alias("LONGITUDE"))
+    merged = counts.groupBy(*brewery).agg(
+        F.min(among("ID", F.col("value"))).alias("MASTER_ID"),
+        F.count(among("ID", F.col("value"))).alias("IDS"),
+        F.sum(among("ID", F.col("n"))).alias("ROWS"),
+        F.min(F.when(F.col("value").isNotNull(), among("POSITION", place))).alias("_place"),
+        *[most_frequent(c) for c in texts])
+    for c in ("LATITUDE", "LONGITUDE"):
+        merged = merged.withColumn(c, F.coalesce(F.col("_place")[c], F.lit(0.0).cast("float")))
+    return merged.select("MASTER_ID", "IDS", "ROWS", *[c for c in SILVER_COLUMNS if c != "ID"])
+
+
 def char_ngrams(text: Column, n: int = 3) -> Column:
     """The set of character n-grams of the text (empty when it is shorter than n)."""
     grams = F.transform(F.sequence(F.lit(1), F.char_length(text) - (n - 1)), lambda i: F.substring(text, i, n))

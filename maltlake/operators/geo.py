@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maltlake.functions.coords import EARTH_RADIUS_KM, haversine_km, usable_position
+from maltlake.functions.text import PADDED_PATTERN
 from maltlake.schema import LOCATION_KEYS, SILVER_COLUMNS
 
 
@@ -50,6 +51,46 @@ def coordinate_imputation(current: DataFrame) -> DataFrame:
     ).select(*SILVER_COLUMNS, "IMPUTED")
 
 
+def location_imputation(current: DataFrame, max_km: float = 100.0) -> DataFrame:
+    """Fill missing countries, states and cities from the nearest known city within ``max_km``.
+
+    A part is missing when NULL, empty or UNKNOWN; the parts that are present must
+    equal the city's.  Known cities have all parts, without padding, and a median
+    position.  Distinct positions are matched with the cities of their own and
+    the neighbouring grid cells, so the work follows the cities nearby.
+    """
+    def missing(c: str | Column) -> Column:
+        part = F.col(c) if isinstance(c, str) else c
+        return F.coalesce(part.isin("", "UNKNOWN"), F.lit(True))
+
+    chord = 2 * math.sin(max_km / (2 * EARTH_RADIUS_KM)) * 1.001
+    cells = ["_x", "_y", "_z"]
+    known = city_centroids(current).select(
+        *[F.col(k).alias(f"_{k}") for k in LOCATION_KEYS], "MEDIAN_LATITUDE", "MEDIAN_LONGITUDE")
+    for k in LOCATION_KEYS:
+        known = known.where(~missing(f"_{k}") & ~F.col(f"_{k}").rlike(PADDED_PATTERN))
+    for name, v in zip(cells, _unit_vector(F.col("MEDIAN_LATITUDE"), F.col("MEDIAN_LONGITUDE"))):
+        home = F.floor(v / chord)
+        known = known.withColumn(name, F.explode(F.array(home - 1, home, home + 1)))
+
+    place = [*LOCATION_KEYS, "LATITUDE", "LONGITUDE"]
+    some_missing = missing("COUNTRY") | missing("STATE") | missing("CITY")
+    asked = usable(current).where(some_missing).select(*place).distinct()
+    asked = asked.select("*", *[F.floor(v / chord).alias(n) for n, v in
+                                zip(cells, _unit_vector(F.col("LATITUDE"), F.col("LONGITUDE")))])
+    near = asked.join(known, cells)
+    for k in LOCATION_KEYS:
+        near = near.where(missing(k) | (F.col(k) == F.col(f"_{k}")))
+    km = haversine_km(F.col("LATITUDE"), F.col("LONGITUDE"), F.col("MEDIAN_LATITUDE"), F.col("MEDIAN_LONGITUDE"))
+    nearest = (near.withColumn("_km", km).where(F.col("_km") <= max_km).groupBy(*place)
+               .agg(F.min(F.struct("_km", *[f"_{k}" for k in LOCATION_KEYS])).alias("_city"))
+               .select(*[F.col(c).alias(f"_at_{c}") for c in place], "_city"))
+    rows = current.join(nearest, [F.col(c).eqNullSafe(F.col(f"_at_{c}")) for c in place], "left")
+    filled = F.col("_city").isNotNull()
+    return rows.select(*[F.when(filled, F.col("_city")[f"_{c}"]).otherwise(F.col(c)).alias(c) if c in LOCATION_KEYS
+                         else F.col(c) for c in SILVER_COLUMNS], filled.alias("FILLED"))
+
+
 def geo_outliers(current: DataFrame, max_km: float = 100.0) -> DataFrame:
     """Usable rows farther than ``max_km`` from their city's median position."""
     rows = usable(current)

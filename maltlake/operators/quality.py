@@ -323,3 +323,24 @@ def short_pages(api_pages: DataFrame, per_page: int = 50) -> DataFrame:
     last = api_pages.groupBy(F.col("ingest_date").alias("INGEST_DATE")).agg(F.max("page").alias("_last"))
     return (per.join(last, "INGEST_DATE").where((F.col("PAGE") < F.col("_last")) & (F.col("RECORDS") < per_page))
             .select("INGEST_DATE", "PAGE", "RECORDS"))
+
+
+def api_field_drift(api_pages: DataFrame) -> DataFrame:
+    """Records per day, field and JSON type in the chosen usable responses, unknown fields included.
+
+    For the fields silver needs, the type ``missing`` counts the records that lack them.
+    """
+    from maltlake.sources.api import body_elements, choose_responses
+
+    records = (choose_responses(api_pages).select("ingest_date", F.explode(body_elements("body")).alias("record"))
+               .select("ingest_date", F.try_variant_get(F.try_parse_json("record"), "$", "map<string,variant>").alias("fields"))
+               .where(F.col("fields").isNotNull()))
+    needed = F.array(*[F.lit(f) for f in RAW_FIELDS])
+    absent = F.transform(F.array_except(needed, F.map_keys("fields")),
+                         lambda f: F.struct(f.alias("FIELD"), F.lit("missing").alias("TYPE")))
+    present = F.transform(F.map_entries("fields"), lambda e: F.struct(
+        e["key"].alias("FIELD"), F.regexp_extract(F.schema_of_variant(e["value"]), "^[A-Z]+", 0).alias("TYPE")))
+    names = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null", "missing": "missing"}
+    kind = F.coalesce(*[F.when(F.col("TYPE") == t, F.lit(name)) for t, name in names.items()], F.lit("number"))
+    return (records.select(F.col("ingest_date").alias("INGEST_DATE"), F.inline(F.concat(present, absent)))
+            .groupBy("INGEST_DATE", "FIELD", kind.alias("JSON_TYPE")).agg(F.count(F.lit(1)).alias("RECORDS")))

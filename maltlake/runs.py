@@ -179,6 +179,11 @@ def invalid_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.invalid_coordinates(tables.brewery_feed(spark, tables_dir))
 
 
+def api_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and JSON types in each day's API records, to notice added, dropped or retyped fields."""
+    return quality.api_field_drift(tables.api_pages(spark, tables_dir))
+
+
 def malformed_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per day whose id is missing or not in the API's id format."""
     return quality.malformed_ids(tables.brewery_feed(spark, tables_dir))
@@ -369,6 +374,11 @@ def coordinate_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.coordinate_imputation(tables.brewery_current(spark, tables_dir))
 
 
+def location_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing countries, states and cities filled from the nearest known city."""
+    return geo.location_imputation(tables.brewery_current(spark, tables_dir))
+
+
 def geo_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Breweries over 100 km from their city's median position."""
     return geo.geo_outliers(tables.brewery_current(spark, tables_dir))
@@ -401,6 +411,11 @@ def duplicate_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup.duplicate_candidates(tables.brewery_current(spark, tables_dir))
 
 
+def master_breweries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One merged record per brewery, for a directory without duplicates."""
+    return dedup.master_breweries(tables.brewery_current(spark, tables_dir))
+
+
 def duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids linked transitively by shared phone or website."""
     return graph.duplicate_clusters(tables.brewery_current(spark, tables_dir))
