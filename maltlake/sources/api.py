@@ -1,7 +1,7 @@
 """Raw API responses: choosing one response per page, parsing bodies, fetching over HTTP.
 
 A response body is usable when it parses as one JSON array.  Each element is a
-record of 16 text fields (a JSON number keeps its numeric value as text, a
+record of 16 text fields (a JSON number keeps its literal text, a
 missing field is NULL, extra fields are ignored).  Bodies that are not one JSON
 array are quarantined with their ``response_id`` instead of silently becoming
 empty or all-NULL rows.
@@ -19,6 +19,12 @@ from maltlake.schema import RAW_FIELDS, RAW_RECORD_SCHEMA
 
 LINEAGE = ("response_id", "ingest_date", "page")
 
+# What precedes the next JSON number (white space, punctuation, literals and whole strings), and the number.
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*+[,\]}])"
+#: Encloses numbers while they are parsed as strings; a private-use character.
+_MARK = "\uE000"
+
 
 def body_elements(body: str | Column = "body") -> Column:
     """The body's top-level array elements as JSON text; NULL unless the body is one JSON array."""
@@ -29,6 +35,15 @@ def body_elements(body: str | Column = "body") -> Column:
     return F.when(F.size(whole) == 1, whole[0])
 
 
+def _mark_numbers(body: Column) -> Column:
+    """The body with every number as a marked string: Spark's parser would spell 41.50 as 41.5."""
+    return F.regexp_replace(body, _UP_TO_NUMBER + _NUMBER, f'$1"{_MARK}$2{_MARK}"')
+
+
+def _unmark_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, f'"?{_MARK}([0-9.eE+-]+){_MARK}"?', "$1")
+
+
 def is_json_array(body: str | Column = "body") -> Column:
     return body_elements(body).isNotNull()
 
@@ -72,9 +87,9 @@ def explode_records(bodies: DataFrame, lineage: tuple[str, ...] = LINEAGE) -> Da
     """
     keep = [c for c in lineage if c in bodies.columns]
     return (
-        bodies.select(*keep, F.explode(body_elements("body")).alias("_element"))
+        bodies.select(*keep, F.explode(body_elements(_mark_numbers(F.col("body")))).alias("_element"))
         .select(*keep, F.from_json("_element", RAW_RECORD_SCHEMA).alias("_r"))
-        .select(*keep, *[F.col("_r")[f].alias(f) for f in RAW_FIELDS])
+        .select(*keep, *[_unmark_numbers(F.col("_r")[f]).alias(f) for f in RAW_FIELDS])
     )
 
 

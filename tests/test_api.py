@@ -83,3 +83,14 @@ def test_daily_refresh_from_fetched_urls(spark, scratch):
                                                   ("MICRO", "FREELAND", "NORTH", "TOWN", 2)]
     landed = spark.read.json(f"{scratch}/lake/bronze")
     assert sorted(r.page for r in landed.collect()) == [1, 2]
+
+
+def test_numbers_keep_their_literal_text(spark):
+    body = r'''[{"id": "a 1, \"2.50\", 3", "latitude": 41.50, "longitude":-97.46818222000001234567 , "phone": 1E5, "name": {"x": [1.0, "2"]}},
+               {"id": 7, "city": null, "page": 0.10}]'''
+    bodies = spark.createDataFrame([(1, body), (2, "[1.2.3]"), (3, "[{1:2}]"), (4, "[{}] 5"), (5, "[{}],5"), (6, "[01]")], "response_id long, body string")
+    got = {r["id"]: r for r in api.explode_records(bodies).collect()}
+    first = got['a 1, "2.50", 3']
+    assert (first["latitude"], first["longitude"], first["phone"]) == ("41.50", "-97.46818222000001234567", "1E5")
+    assert first["name"] == '{"x":[1.0,"2"]}'
+    assert set(got) == {first["id"], "7"} and got["7"]["city"] is None
