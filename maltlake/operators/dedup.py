@@ -1,7 +1,7 @@
 """Duplicate detection: shared normalised names, near-identical names, linked contact details.
 
 No operator here emits all pairs of a group.  Near-duplicate names use
-prefix filtering: with the 3-grams of every name ordered by global rarity, two
+prefix filtering: with the 3-grams of every name ordered by rarity in its location, two
 names with Jaccard similarity >= t must share one of the first
 ``|G| - ceil(t * |G|) + 1`` grams of each.  Joining on those prefix grams only
 yields a small candidate set whose exact Jaccard is then checked, so every
@@ -10,7 +10,7 @@ true pair is found without comparing all names of a crowded city.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maltlake.functions.coords import usable_position
@@ -77,6 +77,28 @@ def char_ngrams(text: Column, n: int = 3) -> Column:
     return F.when(F.char_length(text) >= n, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
 
 
+def _place_hash(*others: str) -> Column:
+    """A hash of the location and more columns; NULL is a value of its own."""
+    return F.xxhash64(*[x for k in LOCATION_KEYS for x in (F.col(k), F.col(k).isNull())], *others)
+
+
+def _candidates(names: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of name ids of one location that may reach ``threshold``; only ids, lengths and places are joined."""
+    grams = names.select("_nid", F.size("_g").alias("n"), *LOCATION_KEYS, F.explode("_g").alias("gram")).select(
+        "_nid", "n", _place_hash("gram").alias("token"))
+    shared = grams.groupBy("token").agg(F.count(F.lit(1)).alias("names"))
+    rarest_first = Window.partitionBy("_nid").orderBy("names", "token")
+    prefix = (grams.join(shared, "token").withColumn("place", F.row_number().over(rarest_first))
+              .where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * threshold - 1e-9) + 1) & (F.col("names") > 1)))
+    a, b = (prefix.select("token", F.col("_nid").alias(f"_{x}"), F.col("n").alias(f"n_{x}"), F.col("place").alias(f"place_{x}"))
+            for x in "ab")
+    # From its first shared gram on, a pair cannot share more grams than the shorter rest holds.
+    most = 1 + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    needed = (F.col("n_a") + F.col("n_b")) * (threshold / (1 + threshold)) - 1e-9
+    alike = F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold - 1e-9
+    return a.join(b, "token").where((F.col("_a") < F.col("_b")) & alike & (most >= needed)).select("_a", "_b").distinct()
+
+
 def fuzzy_duplicate_names(current: DataFrame, threshold: float = 0.8, n: int = 3) -> DataFrame:
     """Pairs of IDs in the same location whose names' n-gram Jaccard similarity is >= ``threshold``.
 
@@ -84,46 +106,17 @@ def fuzzy_duplicate_names(current: DataFrame, threshold: float = 0.8, n: int = 3
     IDs are paired afterwards.  The result is exact (every true pair, exact
     Jaccard).
     """
-    rows = (current.where(F.col("NAME") != "UNKNOWN")
-            .select("ID", "NAME", *LOCATION_KEYS).distinct())
-    names = (rows.select(*LOCATION_KEYS, "NAME").distinct()
-             .withColumn("_g", char_ngrams(F.col("NAME"), n))
-             .where(F.size("_g") > 0)
-             .withColumn("_nid", F.xxhash64(F.struct(*LOCATION_KEYS, "NAME"))))
-    grams = names.select("_nid", F.size("_g").alias("_len"), F.explode("_g").alias("_gram"))
-    rarity = grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_df"))
-    ranked = grams.join(rarity, "_gram")
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("_nid").orderBy("_df", "_gram")
-    prefix = (ranked.withColumn("_pos", F.row_number().over(w))
-              .where(F.col("_pos") <= F.col("_len") - F.ceil(F.col("_len") * threshold) + 1)
-              .select("_nid", "_gram"))
-    loc = names.select("_nid", *LOCATION_KEYS, "NAME", "_g")
-    p = prefix.join(loc, "_nid")
-    a = p.select(*[F.col(k).alias(f"_a{k}") for k in LOCATION_KEYS], F.col("_gram"),
-                 F.col("_nid").alias("_na"), F.col("NAME").alias("NAME_A"), F.col("_g").alias("_ga"))
-    b = p.select(*[F.col(k).alias(f"_b{k}") for k in LOCATION_KEYS], F.col("_gram").alias("_gram_b"),
-                 F.col("_nid").alias("_nb"), F.col("NAME").alias("NAME_B"), F.col("_g").alias("_gb"))
-    same_place = [F.col(f"_a{k}").eqNullSafe(F.col(f"_b{k}")) for k in LOCATION_KEYS]
-    cond = (F.col("_gram") == F.col("_gram_b"))
-    for c in same_place:
-        cond = cond & c
-    # candidate name pairs (distinct names, ordered by name text) plus every name with itself
-    cand = (a.join(b, cond).where(F.col("NAME_A") <= F.col("NAME_B"))
-            .select(*[F.col(f"_a{k}").alias(k) for k in LOCATION_KEYS], "NAME_A", "NAME_B", "_ga", "_gb")
-            .dropDuplicates([*LOCATION_KEYS, "NAME_A", "NAME_B"]))
-    inter = F.size(F.array_intersect("_ga", "_gb"))
-    jac = inter / (F.size("_ga") + F.size("_gb") - inter)
-    pairs = cand.select(*LOCATION_KEYS, "NAME_A", "NAME_B", jac.alias("JACCARD")).where(F.col("JACCARD") >= threshold)
-    ra = rows.select(F.col("ID").alias("_ia"), F.col("NAME").alias("_name_a"),
-                     *[F.col(k).alias(f"_x{k}") for k in LOCATION_KEYS])
-    rb = rows.select(F.col("ID").alias("_ib"), F.col("NAME").alias("_name_b"),
-                     *[F.col(k).alias(f"_y{k}") for k in LOCATION_KEYS])
-    ja = pairs.join(ra, [F.col("NAME_A") == F.col("_name_a")]
-                    + [F.col(k).eqNullSafe(F.col(f"_x{k}")) for k in LOCATION_KEYS])
-    jb = ja.join(rb, [F.col("NAME_B") == F.col("_name_b")]
-                 + [F.col(k).eqNullSafe(F.col(f"_y{k}")) for k in LOCATION_KEYS])
-    ids = jb.select(F.least("_ia", "_ib").alias("ID_A"), F.greatest("_ia", "_ib").alias("ID_B"), "JACCARD") \
-        .where(F.col("ID_A") != F.col("ID_B"))
-    return ids.groupBy("ID_A", "ID_B").agg(F.max("JACCARD").alias("JACCARD"))
+    rows = (current.where(F.col("NAME") != "UNKNOWN").select("ID", "NAME", *LOCATION_KEYS).distinct()
+            .withColumn("_nid", _place_hash("NAME")))
+    names = (rows.select("_nid", *LOCATION_KEYS, "NAME").distinct()
+             .withColumn("_g", char_ngrams(F.col("NAME"), n)).where(F.size("_g") > 0))
+    grams_a, grams_b = (names.select(F.col("_nid").alias(f"_{x}"), F.col("_g").alias(f"_g{x}")) for x in "ab")
+    common = F.size(F.array_intersect("_ga", "_gb"))
+    similar = (_candidates(names, threshold).join(grams_a, "_a").join(grams_b, "_b")
+               .select("_a", "_b", (common / (F.size("_ga") + F.size("_gb") - common)).alias("JACCARD"))
+               .where(F.col("JACCARD") >= threshold))
+    same = names.select(F.col("_nid").alias("_a"), F.col("_nid").alias("_b"), F.lit(1.0).alias("JACCARD"))
+    ids_a, ids_b = (rows.select(F.col("_nid").alias(f"_{x}"), F.col("ID").alias(f"_i{x}")) for x in "ab")
+    ids = similar.unionByName(same).join(ids_a, "_a").join(ids_b, "_b").where(F.col("_ia") != F.col("_ib"))
+    return (ids.groupBy(F.least("_ia", "_ib").alias("ID_A"), F.greatest("_ia", "_ib").alias("ID_B"))
+            .agg(F.max("JACCARD").alias("JACCARD")))
