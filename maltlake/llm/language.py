@@ -39,6 +39,9 @@ for _i, _ranges in enumerate(SCRIPT_RANGES.values()):
     for _lo, _hi in _ranges:
         _SCRIPT[_lo:_hi + 1] = 1 << _i
 _GAP = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
+# Marks and joiners belong to the letter before them; after anything else they are part of a symbol.
+_MARK = r"[\p{M}\x{200C}\x{200D}]"
+_SYMBOLS = rf"[^\x00-\x7F\p{{L}}\p{{M}}\x{{200C}}\x{{200D}}]{_MARK}*|[\x00-@\[-`{{-\x7F]{_MARK}+|^{_MARK}+"
 
 
 @dataclass
@@ -53,9 +56,10 @@ class LanguageModel:
 def word_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(slot of every n-gram, starts of words among them, text of every word, scripts of every word).
 
-    A word is a run of letters; its n-grams start one byte before it and may end in the gap after it.
+    A word is a run of letters of any script; its n-grams start one byte before it and may end in the gap after it.
     """
-    padded = pc.binary_join_element_wise(" ", pc.utf8_lower(pc.fill_null(texts, "")), " " * GRAM, "")
+    letters = pc.replace_substring_regex(pc.fill_null(texts, ""), _SYMBOLS, " ")
+    padded = pc.binary_join_element_wise(" ", pc.utf8_lower(letters), " " * GRAM, "")
     data, offsets = text_bytes(padded)
     gap = _GAP[data]
     plain = np.where(gap, np.uint8(32), data)

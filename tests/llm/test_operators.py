@@ -198,6 +198,15 @@ def test_languages_of_mixed_texts(spark):
     assert [(s.lang, s.words) for s in got[1].spans] == [("de", 30), ("en", 10)]
 
 
+def test_symbols_of_any_script_are_no_letters(spark):
+    rows = [(i, t, k) for i, (t, k) in enumerate([("the house and the water", "en"), ("дом и вода", "ru"), ("家と水です", "ja"), ("घर और पानी", "hi")] * 5)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = ["12 – 14 …", "“ ” ’", "😀 ❤️ 👩‍🚀", "1️⃣", "、。「」", "٣٤", "\u0301", "“the house” – 12", "घर और पानी", "水。家"]
+    got = {r.doc_id: r for r in language.identify(_docs(spark, asked), model).collect()}
+    assert [got[i].lang_pred for i in range(len(asked))] == ["und"] * 7 + ["en", "hi", "ja"]
+    assert [[s.words for s in got[i].spans] for i in (7, 8, 9)] == [[2], [3], [2]]
+
+
 def test_viterbi_equals_trying_every_path():
     from itertools import product
 
