@@ -17,8 +17,14 @@ from maltlake.llm.queries import with_quality
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a known language; the others hold no letter."""
-    found = language.identify(docs, language.fit(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    """Documents in a known language; the others hold no letter.
+
+    If no text is labelled, there is no language to know, and every text with a letter stays.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.rlike("text", F.lit("\\p{L}")))
+    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
     return _with(docs, found.select("doc_id"))
 
 
