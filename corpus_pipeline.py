@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maltlake.llm import decontaminate, exact_dedup, language, mixing, near_dedup
-from maltlake.llm.common import settle, table
+from maltlake.llm.common import ascii_lower, settle, table
 from maltlake.llm.queries import with_quality
 
 
@@ -21,38 +21,53 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     If no text is labelled, there is no language to know, and every text with a letter stays.
     """
-    model = language.fit(docs)
+    rows = _numbered(docs)
+    model = language.fit(rows, "_row")
     if not model.languages:
         return docs.where(F.rlike("text", F.lit("\\p{L}")))
-    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
-    return _with(docs, found.select("doc_id"))
+    found = language.identify(rows, model, "_row").where(F.col("lang_pred") != language.UNKNOWN)
+    return _with(rows, found.select("_row"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each exact text."""
     decided = exact_dedup.deduplicate(docs, f"digests_{uuid.uuid4().hex[:12]}")
-    return _with(docs, decided.where("kept").select("doc_id"))
+    own = settle(decided.where(F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") <= 2)), "kept_copies")
+    kept = own.where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_kept"))
+    rows = docs.withColumn("_digest", F.sha2(ascii_lower(F.col("text")), 256))
+    found = rows.join(kept, (F.col("_digest") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    if not own.where("copy = 2").isEmpty():  # rows that repeat both the id and the text
+        found = found.dropDuplicates(["_digest"])
+    return found.drop("_digest")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with 80 % of common five-word shingles."""
-    return _with(docs, near_dedup.near_duplicates(docs).where("kept").select("doc_id"))
+    """One document of each group with 80 % of common five-word shingles: the one with the smallest id."""
+    rows = _numbered(docs)
+    groups = near_dedup.near_duplicates(rows, "_row").select("_row", "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")).alias("first"))
+    return _with(rows, first.select("first._row"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return decontaminate.without_leaks(docs, table(spark, sf_dir, "benchmark"))
+    return decontaminate.without_leaks(_numbered(docs), table(spark, sf_dir, "benchmark"), key="_row").drop("_row")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the mix, each as often as it is read, with ``epoch`` counting from 1."""
-    mixed = mixing.mix(with_quality(spark, sf_dir, docs), mixing.word_count(F.col("text")), weight=F.col("quality"))
+    mixed = mixing.mix(with_quality(spark, sf_dir, _numbered(docs)), mixing.word_count(F.col("text")), "_row", weight=F.col("quality"))
     return mixed.where("times > 0").select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("times"))).alias("epoch"))
 
 
-def _with(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept``."""
-    return docs.join(kept.distinct(), "doc_id", "left_semi")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number from id and text: ids may be missing or repeated, and rows are read several times."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
+def _with(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The numbered rows whose number is in ``kept``."""
+    return rows.join(kept.distinct(), "_row", "left_semi").drop("_row")
 
 
 STAGES = [

@@ -8,3 +8,22 @@ DOCS = "doc_id long, text string, lang string, source string"
 def test_documents_stay_when_no_language_is_labelled(spark, scratch):
     docs = spark.createDataFrame([(1, "the house", None, "a"), (2, "дом", None, "a"), (3, "12 – 14 …", None, "a"), (4, None, None, "a"), (5, "", None, "a")], DOCS)
     assert sorted(r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, scratch).collect()) == [1, 2]
+
+
+def test_rows_without_an_id_or_with_a_repeated_one_are_judged_by_themselves(spark, scratch):
+    long = " ".join(f"w{i}" for i in range(60))
+    leak = " ".join(f"q{i}" for i in range(20))
+    rows = [(None, "the house", "en", "a"), (None, "12 - 14", "en", "a"), (None, "The House", "en", "a"), (7, "water", "en", "a"), (7, "water", "en", "b"),
+            (7, "12", "en", "a"), (7, "other water", "en", "a"), (3, "water", "en", "a"), (None, long, "en", "a"), (9, long + " x", "en", "a"),
+            (9, leak, "en", "a"), (None, leak + " y", "en", "a"), (None, "", "en", "a")]
+    docs = spark.createDataFrame(rows, DOCS)
+    spark.createDataFrame([("i", leak)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    left = []
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, scratch).localCheckpoint()
+        left.append(sorted(((r.doc_id or 0, r.text.lower()) for r in docs.collect())))
+    clean = [(0, "the house"), (7, "other water"), (7, "water"), (9, long + " x")]
+    assert left[0] == sorted([(r[0] or 0, r[1].lower()) for r in rows if r[1] not in ("12 - 14", "12", "")])
+    assert left[1] == sorted([*clean, (0, long), (0, leak + " y"), (9, leak)])
+    assert left[2] == sorted([*clean, (9, leak)])
+    assert left[3] == clean
