@@ -20,7 +20,9 @@ among ten billion open windows, about two or three pairs collide.
 
 Tasks exchange packed arrays, one for each slice of texts and bucket.  A slice
 settles its own repeats first and sends a bounded number of runs for any
-one name, so a passage in a third of all documents loads no task more than others.
+one name.  Single windows are dealt by their identifiers, and a slice sends equal ones once.
+What is settled goes to the part that holds its document, so a passage in a
+third of all documents loads no task more than others.
 """
 
 from __future__ import annotations
@@ -39,8 +41,7 @@ from maltlake.llm.word_hashes import mix, text_bytes
 CONTEXTS = 16
 OPEN, REPEATED, MIXED, PERIODIC = 0, 1, 2, 3
 RUN = np.dtype([("name", "<u8"), ("whole", "<u8"), ("id", "<i8"), ("at", "<i4"), ("n", "u1"), ("state", "u1")])
-#: A mixed run and where its windows' identifiers lie among those sent with it.
-HEAD = np.dtype([("name", "<u8"), ("id", "<i8"), ("at", "<i4"), ("n", "u1")])
+WINDOW = np.dtype([("mark", "<u8"), ("id", "<i8"), ("at", "<i4")])
 SPAN = np.dtype([("id", "<i8"), ("at", "<i4"), ("n", "u1"), ("state", "u1")])
 _K1, _K2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -134,6 +135,8 @@ def refine(found: np.ndarray, contexts: int | None = None) -> np.ndarray:
     With ``contexts`` (inside one slice) single runs stay open, as do that many
     different runs of a name.
     """
+    if not len(found):
+        return found
     order = np.argsort(found["name"], kind="stable")
     name = found["name"][order]
     same = np.append(False, name[1:] == name[:-1])
@@ -190,8 +193,8 @@ def _find_runs(length: int, buckets: int):
         for part in slices(batches, "text", 8 << 20):
             found = np.concatenate([runs(x.column("text"), x.column("id").to_numpy(), length) for x in slices([part], "text", SLICE)])
             found = refine(found, CONTEXTS)
-            bucket = _bucket(found["name"], buckets)
             known = np.isin(found["state"], (REPEATED, MIXED))
+            bucket = np.where(known, found["id"] % buckets, _bucket(found["name"], buckets)).astype(np.int32)
             found["name"][known] = found["whole"][known] = 0
             yield pack(found, bucket)
     return find
@@ -214,20 +217,35 @@ def _positions(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return span, spans["at"][span] + np.arange(len(span)) - (np.cumsum(n) - n)[span]
 
 
-def _planes(rows: np.ndarray) -> bytes:
-    return rows.view(np.uint8).reshape(len(rows), -1).T.tobytes()
+def _equal(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows are the first with their identifier, and which have an earlier one elsewhere."""
+    order = np.argsort(windows["mark"], kind="stable")
+    mark = windows["mark"][order]
+    same = np.append(False, mark[1:] == mark[:-1])[:len(mark)]
+    some = order[same | np.append(same[1:], False)[:len(mark)]]
+    some = some[np.lexsort((windows["at"][some], windows["id"][some], windows["mark"][some]))]
+    w = windows[some]
+    new = np.append(True, w["mark"][1:] != w["mark"][:-1])[:len(w)]
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    leads, later = np.ones(len(windows), bool), np.zeros(len(windows), bool)
+    leads[some] = new
+    later[some] = (w["id"] != w["id"][first]) | (w["at"] != w["at"][first])
+    return leads, later
+
+
+def _repeated(windows: np.ndarray) -> np.ndarray:
+    """Windows as repeated spans."""
+    out = np.zeros(len(windows), SPAN)
+    out["id"], out["at"], out["n"], out["state"] = windows["id"], windows["at"], 1, REPEATED
+    return _merged(out)
 
 
 def _open_windows(length: int, buckets: int):
     def opened(texts: pa.Table, spans: pa.Table) -> pa.Table:
-        """Mixed runs with an identifier of every window.
-
-        Equal windows are in runs of one name, so runs are dealt by name and 48
-        bits of each identifier suffice to tell a name's windows apart.
-        """
+        """The windows of mixed runs: the first of equal ones in a slice, dealt by identifier, and the others as settled spans."""
         found = unpack(spans.column("packed"), SPAN)
         found = np.sort(found[found["state"] == MIXED], order=["id", "at"])
-        heads, marks = [np.zeros(0, HEAD)], [np.zeros(0, np.uint64)]
+        sent = [pa.table([pa.array([], pa.int32()), pa.array([], pa.binary()), pa.array([], pa.binary())], ["bucket", "packed", "settled"])]
         for part in slices(texts.to_batches(), "text", SLICE):
             data, offsets = text_bytes(part.column("text"))
             ids = part.column("id").to_numpy()
@@ -238,48 +256,27 @@ def _open_windows(length: int, buckets: int):
             text, mine = text[fits], mine[fits]
             if not len(mine):
                 continue
-            gram, whole, q = identifiers(data, length)
-            head = np.zeros(len(mine), HEAD)
-            start = offsets[text] + mine["at"]
-            head["name"] = least_grams(gram, len(data), length - q + 1)[start]
-            head["id"], head["at"], head["n"] = mine["id"], mine["at"], mine["n"]
             span, at = _positions(mine)
-            heads.append(head)
-            marks.append(whole[offsets[text[span]] + at])
-        head, mark = np.concatenate(heads), np.concatenate(marks)
-        bucket, n = _bucket(head["name"], buckets), head["n"].astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        first = np.cumsum(n) - n
-        at = np.repeat(first[order], n[order]) + np.arange(len(mark)) - np.repeat(np.cumsum(n[order]) - n[order], n[order])
-        head, mark, bucket, ends = head[order], mark[at], bucket[order], np.append(0, np.cumsum(n[order]))
-        cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else [], len(bucket)).astype(np.int64)
-        packed = [(_planes(head[i:j]), mark[ends[i]:ends[j]].view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes())
-                  for i, j in zip(cuts[:-1], cuts[1:])]
-        return pa.table([pa.array(bucket[cuts[:-1]], pa.int32()), *[pa.array([x[k] for x in packed], pa.binary()) for k in (0, 1)]],
-                        ["bucket", "packed", "marks"])
+            windows = np.zeros(len(at), WINDOW)
+            windows["mark"] = identifiers(data, length)[1][offsets[text[span]] + at]
+            windows["id"], windows["at"] = mine["id"][span], at
+            leads, later = _equal(windows)
+            asked = pack(windows[leads], _bucket(windows["mark"][leads], buckets))
+            settled = _spans(_repeated(windows[later]), buckets)
+            for batch, column in ((asked, 1), (settled, 2)):
+                columns = [batch.column("bucket"), *[pa.nulls(batch.num_rows, pa.binary())] * 2]
+                columns[column] = batch.column("packed")
+                sent.append(pa.table(columns, ["bucket", "packed", "settled"]))
+        return pa.concat_tables(sent)
     return opened
 
 
 def _settle_windows(buckets: int):
     def refined(group: pa.Table) -> pa.Table:
-        """Windows that an earlier one equals."""
-        head = unpack(group.column("packed"), HEAD)
-        marks = [np.frombuffer(x, np.uint8).reshape(6, -1).T for x in group.column("marks").to_pylist()]
-        mark = np.zeros((int(head["n"].sum(dtype=np.int64)), 8), np.uint8)
-        mark[:, :6] = np.concatenate(marks)
-        span, at = _positions(head)
-        name = _join(mark.reshape(-1).view(np.uint64), head["name"][span])
-        order = np.argsort(name, kind="stable")
-        same = np.append(False, name[order][1:] == name[order][:-1])
-        some = order[same | np.append(same[1:], False)]
-        some = some[np.lexsort((at[some], head["id"][span[some]], name[some]))]
-        name, ids, at = name[some], head["id"][span[some]], at[some]
-        new = np.append(True, name[1:] != name[:-1])[:len(name)]
-        first = np.flatnonzero(new)[np.cumsum(new) - 1]
-        later = (ids != ids[first]) | (at != at[first])
-        out = np.zeros(later.sum(), SPAN)
-        out["id"], out["at"], out["n"], out["state"] = ids[later], at[later], 1, REPEATED
-        return pa.Table.from_batches([_spans(_merged(out), buckets)])
+        """Windows that an earlier one equals, with those settled before."""
+        windows = unpack(group.column("packed").drop_null(), WINDOW)
+        settled = unpack(group.column("settled").drop_null(), SPAN)
+        return pa.Table.from_batches([_spans(np.concatenate([settled, _repeated(windows[_equal(windows)[1]])]), buckets)])
     return refined
 
 
@@ -347,7 +344,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     free_shuffles(spark)
 
     dealt = texts.withColumn("bucket", F.pmod("id", F.lit(buckets)).cast("int")).groupBy("bucket")
-    opened = dealt.cogroup(spans.groupBy("bucket")).applyInArrow(_open_windows(length, buckets), f"{PACKED}, marks binary")
+    opened = dealt.cogroup(spans.groupBy("bucket")).applyInArrow(_open_windows(length, buckets), f"{PACKED}, settled binary")
     more = settle(opened.groupBy("bucket").applyInArrow(_settle_windows(buckets), PACKED), "windows")
     free_shuffles(spark)
 

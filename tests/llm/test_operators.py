@@ -144,6 +144,19 @@ def test_repeats_equal_brute_force(spark, length):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
 
+def test_a_passage_in_every_text_is_dealt_evenly():
+    rnd = random.Random(10)
+    other = lambda: "".join(rnd.choices(string.ascii_letters, k=150))
+    shared = other() + other()
+    texts = pa.table({"id": pa.array(range(300), pa.int64()), "text": [other() + shared + other() for _ in range(300)]})
+    found = repeats.refine(repeats.runs(texts["text"].combine_chunks(), texts["id"].to_numpy(), 100))
+    mixed = pa.Table.from_batches([repeats._spans(found[found["state"] == repeats.MIXED], 1)])
+    load = {}
+    for row in repeats._open_windows(100, 64)(texts, mixed).to_pylist():
+        load[row["bucket"]] = load.get(row["bucket"], 0) + len(row["packed"] or b"")
+    assert max(load.values()) < 2 * sum(load.values()) / 64
+
+
 def test_tiles_are_longest_first_and_never_overlap():
     assert decontaminate.tiles([1, 2, 3, 4, 5, 6, 7, 8], [5, 6, 7, 8, 0, 1, 2, 3, 4], least=3) == [(0, 5, 4), (4, 0, 4)]
     assert decontaminate.tiles([1, 2, 3], [3, 2, 1], least=2) == []
