@@ -13,6 +13,7 @@ difference of the two log-likelihoods over a document's ``STRONGEST`` words.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +28,10 @@ from maltlake.llm.word_hashes import text_bytes
 ORDER = 5
 DISCOUNT = 0.75
 STRONGEST = 2
-#: The model is broadcast: of its n-grams, at most so many that tell the classes apart best.
+#: A model of so many n-grams at most is broadcast; a larger one stays a table that texts are joined with.
 MOST_GRAMS = 1 << 21
+#: Bytes of text that are joined with a large model together.
+PART_BYTES = 16 << 20
 _PLAIN = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 
 
@@ -124,15 +127,48 @@ def _score(model):
     return score
 
 
+def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with the number of their part, which is drawn at random."""
+    for part in slices(batches, "text", PART_BYTES, 1 << 20):
+        number = np.full(part.num_rows, secrets.randbits(63), np.int64)
+        yield pa.RecordBatch.from_arrays([part.column("id"), part.column("text"), pa.array(number)], ["id", "text", "part"])
+
+
+def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct n-grams and contexts of every part."""
+    for some in slices(batches, "text", 4 << 20):
+        for number in some.column("part").unique().to_pylist():
+            gram = np.unique(grams(some.filter(pc.equal(some.column("part"), number)).column("text"))[0])
+            keys = np.append(gram, np.unique(-1 - (gram >> 8)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), number, np.int64)), pa.array(keys)], ["part", "gram"])
+
+
+def _score_part(texts: pa.Table, ratios: pa.Table) -> pa.Table:
+    ratios = ratios.sort_by("gram")
+    model = ratios.column("gram").to_numpy(), ratios.column("ratio").to_numpy().astype(np.float32)
+    scored = [pa.table([x.column("id"), pa.array(evidence(x.column("text"), model))], ["id", "evidence"])
+              for x in slices(texts.to_batches(), "text", 4 << 20)]
+    return pa.concat_tables(scored) if scored else pa.table([texts.column("id"), pa.array([], pa.float64())], ["id", "evidence"])
+
+
 class ToxicityModel:
-    """Fitted models with the evidence at which a document counts as toxic."""
+    """Fitted models with the evidence at which a document counts as toxic.
+
+    ``ratios`` is a broadcast of sorted n-grams and their ratios, or a table (gram, ratio) of any size.
+    """
 
     def __init__(self, ratios, cut: float = 0.0):
         self.ratios, self.cut = ratios, cut
 
     def evidence(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-        return docs.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(
-            _score(self.ratios), docs.select(F.col(key).alias("id"), F.lit(0.0).alias("evidence")).schema)
+        rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+        schema = rows.select("id", F.lit(0.0).alias("evidence")).schema
+        if not isinstance(self.ratios, DataFrame):
+            return rows.mapInArrow(_score(self.ratios), schema)
+        dealt = settle(rows.mapInArrow(_deal, rows.withColumn("part", F.lit(0).cast("long")).schema), "dealt_texts")
+        asked = dealt.mapInArrow(_ask, "part long, gram long").distinct()
+        known = asked.join(self.ratios, "gram").select("part", "gram", "ratio")
+        return dealt.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(_score_part, schema)
 
     def score(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """``key`` and ``score`` (0 to 1; toxic from 0.5) of every row; NULL and empty texts have no evidence."""
@@ -152,10 +188,11 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Toxici
         (F.pmod(F.xxhash64(text), F.lit(4)) == 0).alias("kept_back"))
     counted = rows.where("not kept_back").select("text", "toxic").mapInArrow(_count, "gram long, toxic long, plain long")
     counts = settle(counted.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain")), "grams")
-    telling = settle(log_ratios(counts), "ratios").where("telling > 0.001").orderBy(F.desc("telling"), "gram").limit(MOST_GRAMS)
-    table = telling.select("gram", "ratio").toArrow().sort_by("gram")
-    model = ToxicityModel(spark.sparkContext.broadcast(
-        (table.column("gram").to_numpy(), table.column("ratio").to_numpy().astype(np.float32))))
+    ratios = settle(log_ratios(counts), "ratios").where("telling > 0.001").select("gram", "ratio")
+    if ratios.count() <= MOST_GRAMS:
+        table = ratios.toArrow().sort_by("gram")
+        ratios = spark.sparkContext.broadcast((table.column("gram").to_numpy(), table.column("ratio").to_numpy().astype(np.float32)))
+    model = ToxicityModel(ratios)
     back = rows.where("kept_back").select(F.col("toxic").cast("int").alias("id"), "text")
     steps = model.evidence(back, "id").groupBy(F.floor(F.col("evidence") * 4).alias("step")).agg(
         F.sum("id").alias("toxic"), F.count(F.lit(1)).alias("all")).orderBy(F.desc("step")).collect()

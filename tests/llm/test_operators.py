@@ -184,6 +184,18 @@ def test_licences_are_own_or_inherited_from_the_nearest_folder(spark):
                    "p/q/r/b.txt": ("Apache-2.0", "inherited"), "p/q/c.txt": ("GPL-3.0", "own"), "top.txt": (None, None), None: (None, None)}
 
 
+def test_toxicity_scores_do_not_depend_on_how_the_model_is_held(spark, monkeypatch):
+    rnd = random.Random(11)
+    rows = [(i, " ".join(rnd.choices("lorem ipsum dolor sit amet".split(), k=20) + ["vexgru"] * (i % 3 == 0)), int(i % 3 == 0)) for i in range(90)]
+    table = spark.createDataFrame(rows + [(None, None, None), (91, "", None)], "doc_id long, text string, toxic int")  # a made-up toxic word
+    score = lambda: sorted((r.doc_id or -1, r.score) for r in toxicity.fit(table).score(table).collect())
+    small = score()
+    monkeypatch.setattr(toxicity, "MOST_GRAMS", 5)
+    large = score()
+    assert [k for k, _ in large] == [k for k, _ in small] and len(large) == 92
+    assert [v for _, v in large] == pytest.approx([v for _, v in small])
+
+
 def test_toxicity_learns_expressions_unseen_as_a_whole(spark):
     rnd = random.Random(8)
 
