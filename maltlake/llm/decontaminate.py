@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from maltlake.llm.common import slices
+from maltlake.llm.common import settle, slices
 from maltlake.llm.word_hashes import shingles, words
 
 SEED = 5
@@ -131,7 +131,7 @@ def leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.5, key: str = "
     Returns ``key``, ``item_key``, ``coverage``, ``tiles`` and ``longest`` (words in the longest tile).
     """
     spark = docs.sparkSession
-    held = items.select(F.col(item_key).alias("item"), F.col(item_text).alias("text"))
+    held = settle(items.groupBy(F.col(item_key).alias("item"), F.col(item_text).alias("text")).agg(F.count(F.lit(1)).alias("rows")), "items")
     total = held.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // (BLOCK_BYTES // 2) + 1  # dealt by hash, so filled to half on average
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
@@ -139,22 +139,28 @@ def leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.5, key: str = "
     out = None
     for i in range(blocks):
         block = held.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == i).collect()
-        shared = spark.sparkContext.broadcast(([r["item"] for r in block], [r["text"] for r in block]))
-        part = rows.mapInArrow(_look(shared, coverage, to_arrow_type(item_type)), f"id {id_type.simpleString()}, item {item_type.simpleString()}, {FOUND}")
+        shared = spark.sparkContext.broadcast(([r["item"] for r in block], [r["text"] for r in block], [r["rows"] for r in block]))
+        part = rows.mapInArrow(_look(shared, coverage, to_arrow_type(item_type)), f"id {id_type.simpleString()}, item {item_type.simpleString()}, {FOUND}, rows long")
+        part = part.withColumn("rows", F.explode(F.sequence(F.lit(1), "rows"))).drop("rows")
+        if blocks > 1:  # one block at a time is held in memory
+            part = settle(part, "leaks")
+            shared.destroy()
         out = part if out is None else out.unionByName(part)
     return out.withColumnsRenamed({"id": key, "item": item_key})
 
 
 def _look(shared, coverage: float, item_type: pa.DataType):
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = Items(*shared.value)
+        ids, item_texts, rows = shared.value
+        items = Items(ids, item_texts)
         for part in slices(batches, "text"):
             found = list(items.compare(part.column("text"), coverage))
             t, i, share, n, longest = zip(*found) if found else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [part.column("id").take(pa.array(t, pa.int64())), pa.array([items.ids[x] for x in i], item_type),
-                 pa.array(share, pa.float64()), pa.array(n, pa.int32()), pa.array(longest, pa.int32())],
-                ["id", "item", "coverage", "tiles", "longest"])
+                 pa.array(share, pa.float64()), pa.array(n, pa.int32()), pa.array(longest, pa.int32()),
+                 pa.array([rows[x] for x in i], pa.int64())],
+                ["id", "item", "coverage", "tiles", "longest", "rows"])
     return look
 
 

@@ -174,6 +174,17 @@ def test_reordered_benchmark_items_are_found(spark):
     assert decontaminate.leaks(docs, items.limit(0)).count() == 0
 
 
+def test_repeated_benchmark_items_are_sent_once(spark, monkeypatch):
+    item, other = (" ".join(f"{c}{i}" for i in range(20)) for c in "qr")
+    sent, look = [], decontaminate._look
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(decontaminate, "_look", lambda shared, *rest: sent.append(len(shared.value[0])) or look(shared, *rest))
+    items = spark.createDataFrame([("i", item)] * 50 + [("j", other)], "item_id string, text string")
+    found = decontaminate.leaks(_docs(spark, [item, other, "none"]), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, "i")] * 50 + [(1, "j")]
+    assert sum(sent) == 2 and len(sent) > 1
+
+
 def test_licences_are_own_or_inherited_from_the_nearest_folder(spark):
     files = spark.createDataFrame([
         ("p/LICENSE", "Released under the MIT License."), ("p/a.txt", "no terms"), ("p/q/LICENSE.txt", "x\nLicensed under the Apache License, Version 2.0."),
