@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maltlake.llm import decontaminate, exact_dedup, language, mixing, near_dedup, repeats, token_counts, toxicity
+from maltlake.llm import (decontaminate, exact_dedup, language, lexical_search, mixing, near_dedup, repeats, token_counts,
+                          toxicity, vector_search)
 from maltlake.llm.common import settle, table
 from maltlake.sources.storage import work_dir
 
@@ -79,3 +80,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that hold half of a benchmark item or more, each with the item."""
     return decontaminate.leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """The ``k`` documents that match the words of every benchmark item best."""
+    return lexical_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` nearest vectors found for every twentieth vector, among all others."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return vector_search.nearest(vector_search.build_graphs(vectors, most=k), vectors.where("vec_id % 20 = 0"), k)
