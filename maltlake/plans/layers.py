@@ -176,6 +176,8 @@ def backfill_daily_refresh(spark: SparkSession, api_pages: DataFrame, root: str,
     schema = T.StructType([T.StructField("INGEST_DATE", T.DateType())]
                           + [T.StructField(k, T.StringType()) for k in spec.group_keys]
                           + [T.StructField(spec.count_name, T.LongType())])
+    if not storage.path_exists(spark, history):  # no day was ever given
+        return spark.createDataFrame([], schema)
     return storage.scan_partitioned(spark, history, schema).select(*schema.fieldNames())
 
 

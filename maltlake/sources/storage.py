@@ -118,12 +118,12 @@ def scan_partitioned(spark: SparkSession, path: str, schema: T.StructType | None
     """Read a partitioned Parquet tree; ``key=value`` folders come back as columns.
 
     With a schema, partition values keep their text ('007' and '7' stay distinct)
-    and an empty or never-written table reads as zero rows.  Stray non-Parquet
-    files are ignored.
+    and an empty table reads as zero rows.  A missing path is an error: it may
+    be mistyped.  Stray non-Parquet files are ignored.
     """
     require_paths(path=path)
-    if schema is not None and not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"no table at {path}")
     reader = spark.read.option("pathGlobFilter", "*.parquet")
     if schema is not None:
         reader = reader.schema(schema)
