@@ -93,14 +93,14 @@ def _merge(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[
     # At most one row per file of the step, so small enough to send to every task.
     parts = F.broadcast(spark.createDataFrame([(r.file, r.folder, r.part) for r in step], "_file string, _folder string, _part long"))
     writers = max(spark.sparkContext.defaultParallelism, sum(r.bytes for r in step) // file_bytes + 1)
-    merged = rows.join(parts, "_file").repartition(writers, "_folder", "_part").drop("_file", "_folder", "_part")
-    merged.write.partitionBy(*keys).parquet(f"{aside}/new")
+    together = rows.join(parts, "_file").repartition(writers, "_folder", "_part").drop("_file", "_folder", "_part")
+    together.write.partitionBy(*keys).parquet(f"{aside}/new")
     before, after = rows.count(), spark.read.schema(schema).parquet(f"{aside}/new").count()
     if before != after:
         raise RuntimeError(f"{after} rows were merged instead of {before}; the table at {path} is left as it is")
     new = [r.file for r in data_files(spark, f"{aside}/new").select("file").toLocalIterator()]
-    moves = [(f, _beneath(spark, f, f"{aside}/new", path), True) for f in new]
-    moves += [(f, _beneath(spark, f, path, f"{aside}/old"), False) for f in names]
+    table, merged, old = (urlsplit(_address(spark, p)).path for p in (path, f"{aside}/new", f"{aside}/old"))
+    moves = [(f, _beneath(f, merged, table), True) for f in new] + [(f, _beneath(f, table, old), False) for f in names]
     spark.createDataFrame(moves, JOURNAL).coalesce(1).write.json(f"{aside}/journal")
     _exchange(spark, aside)
 
@@ -134,12 +134,12 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"{source} could not be moved to {target}")
 
 
-def _beneath(spark: SparkSession, file: str, folder: str, other: str) -> str:
+def _beneath(file: str, folder: str, other: str) -> str:
     """The address that ``file`` of ``folder`` gets in the folder ``other`` of the same file system."""
-    place, before, after = urlsplit(file).path, *(urlsplit(_address(spark, f)).path for f in (folder, other))
-    if not place.startswith(f"{before}/"):
+    place = urlsplit(file).path
+    if not place.startswith(f"{folder}/"):
         raise ValueError(f"{file} is not in {folder}")
-    return f"{file[:-len(place)]}{after}{place[len(before):]}"
+    return f"{file[:-len(place)]}{other}{place[len(folder):]}"
 
 
 def _address(spark: SparkSession, path: str) -> str:
