@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from maltlake.operators.clean import clean_records
 from maltlake.operators import aggregate, classify, clean, dedup, geo, graph, history, quality, reports, sketches
-from maltlake.plans import layers
+from maltlake.plans import incremental, layers
 from maltlake.schema import BREWERIES, RAW_FIELDS, RAW_RECORD_SCHEMA
 from maltlake.sources import api, bronze, storage, tables
 
@@ -319,6 +319,13 @@ def vanished_breweries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.vanished_breweries(tables.brewery_current(spark, tables_dir), tables.brewery_feed(spark, tables_dir))
 
 
+def incremental_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every feed day into the current silver, bringing gold up to date from each day's changes; returns gold."""
+    kept = incremental.IncrementalTables(spark, storage.work_dir(spark, "incremental_gold"))
+    kept.begin(tables.brewery_current(spark, tables_dir))
+    return kept.gold(kept.merge_all(tables.brewery_feed(spark, tables_dir)))
+
+
 def silver_upsert_latest(spark: SparkSession, tables_dir: str, date: dt.date | str | None = None) -> DataFrame:
     """Merge the latest day's cleaned records into a copy of the current silver by id; returns it."""
     feed = tables.brewery_feed(spark, tables_dir)

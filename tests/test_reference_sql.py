@@ -9,7 +9,7 @@ from maltlake import oracles, runs
 SQL = oracles.reference_sql()
 # Streaming jobs are checked with their replay harness; the rest run here.
 BATCH = sorted(n for n in SQL if not n.startswith("streaming_") and hasattr(runs, n))
-SLOW_LAYOUT = {"silver_daily_history"}
+SLOW_LAYOUT = {"silver_daily_history", "incremental_gold"}
 
 
 def _folders(data_dir):
