@@ -61,7 +61,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document; one in five is held out of the training."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    known = docs.where(~_held_out(5, 0)).join(table(spark, tables_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    # Labels grow with the documents, so they are merged with them at every size and never broadcast.
+    known = docs.where(~_held_out(5, 0)).join(table(spark, tables_dir, "labels").select("doc_id", "toxic").hint("merge"), "doc_id")
     scored = toxicity.fit(known).score(docs)
     return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
