@@ -186,6 +186,8 @@ def _spans(found: np.ndarray, buckets: int) -> pa.RecordBatch:
 PACKED = "bucket int, packed binary"
 #: Bytes of text whose identifiers are worked out at once: small enough for a processor's cache.
 SLICE = 1 << 20
+#: Windows of mixed runs that one task compares.
+PART_WINDOWS = 1 << 19
 
 
 def _find_runs(length: int, buckets: int):
@@ -206,7 +208,11 @@ def _settle_runs(buckets: int):
         asked = np.isin(found["state"], (OPEN, PERIODIC))
         both = np.concatenate([found[~asked], refine(found[asked])])
         both["state"][both["state"] == PERIODIC] = MIXED
-        return pa.Table.from_batches([_spans(both[both["state"] != OPEN], buckets)])
+        settled = both[both["state"] != OPEN]
+        spans = _spans(settled, buckets)
+        windows = np.zeros(spans.num_rows, np.int64)
+        windows[:1] = settled["n"][settled["state"] == MIXED].sum()
+        return pa.Table.from_batches([spans]).append_column("windows", pa.array(windows))
     return refined
 
 
@@ -240,7 +246,7 @@ def _repeated(windows: np.ndarray) -> np.ndarray:
     return _merged(out)
 
 
-def _open_windows(length: int, buckets: int):
+def _open_windows(length: int, buckets: int, parts: int | None = None):
     def opened(texts: pa.Table, spans: pa.Table) -> pa.Table:
         """The windows of mixed runs: the first of equal ones in a slice, dealt by identifier, and the others as settled spans."""
         found = unpack(spans.column("packed"), SPAN)
@@ -261,7 +267,7 @@ def _open_windows(length: int, buckets: int):
             windows["mark"] = identifiers(data, length)[1][offsets[text[span]] + at]
             windows["id"], windows["at"] = mine["id"][span], at
             leads, later = _equal(windows)
-            asked = pack(windows[leads], _bucket(windows["mark"][leads], buckets))
+            asked = pack(windows[leads], _bucket(windows["mark"][leads], parts or buckets))
             settled = _spans(_repeated(windows[later]), buckets)
             for batch, column in ((asked, 1), (settled, 2)):
                 columns = [batch.column("bucket"), *[pa.nulls(batch.num_rows, pa.binary())] * 2]
@@ -340,11 +346,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     texts = docs.select(F.col(key).cast("long").alias("row"), F.coalesce(F.col(key).cast("long"), least).alias("id"),
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
     found = texts.select("id", "text").mapInArrow(_find_runs(length, buckets), PACKED)
-    spans = settle(found.groupBy("bucket").applyInArrow(_settle_runs(buckets), PACKED), "runs")
+    spans = settle(found.groupBy("bucket").applyInArrow(_settle_runs(buckets), f"{PACKED}, windows long"), "runs")
+    # Every part of windows answers every part of texts, so there are no more of them than their number needs.
+    parts = (spans.agg(F.sum("windows")).first()[0] or 0) // PART_WINDOWS + 1
+    spans = spans.drop("windows")
     free_shuffles(spark)
 
     dealt = texts.withColumn("bucket", F.pmod("id", F.lit(buckets)).cast("int")).groupBy("bucket")
-    opened = dealt.cogroup(spans.groupBy("bucket")).applyInArrow(_open_windows(length, buckets), f"{PACKED}, settled binary")
+    opened = dealt.cogroup(spans.groupBy("bucket")).applyInArrow(_open_windows(length, buckets, parts), f"{PACKED}, settled binary")
     more = settle(opened.groupBy("bucket").applyInArrow(_settle_windows(buckets), PACKED), "windows")
     free_shuffles(spark)
 
