@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from maltlake.operators.clean import clean_records
-from maltlake.operators import aggregate, classify, clean, dedup, geo, graph, history, quality, reports, sketches
+from maltlake.operators import active, aggregate, classify, clean, dedup, geo, graph, history, quality, reports, sketches
 from maltlake.plans import incremental, layers
 from maltlake.schema import BREWERIES, RAW_FIELDS, RAW_RECORD_SCHEMA
-from maltlake.sources import api, bronze, storage, tables
+from maltlake.sources import api, bronze, lookup, storage, tables
 
 
 def latest_day(df: DataFrame, col: str = "ingest_date") -> dt.date | None:
@@ -137,6 +137,14 @@ def scan_location(spark: SparkSession, tables_dir: str, country: str | None = "F
                                  country, state, city)
 
 
+def find_breweries(spark: SparkSession, tables_dir: str, ids: list[str | None] | None = None) -> DataFrame:
+    """The current silver rows of given brewery ids (default: the least and the greatest), without reading the whole table."""
+    current = tables.brewery_current(spark, tables_dir)
+    path = f"{storage.work_dir(spark, 'find_breweries')}/silver"
+    lookup.write_searchable(current, path)
+    return lookup.find_breweries(spark, path, list(current.agg(F.min("ID"), F.max("ID")).first()) if ids is None else ids)
+
+
 # ---------------------------------------------------------------- data quality of the landed feed
 
 def daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,6 +317,14 @@ def type_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.type_transitions(tables.brewery_feed(spark, tables_dir))
 
 
+def active_breweries(spark: SparkSession, tables_dir: str, ranges: DataFrame | None = None) -> DataFrame:
+    """Estimated breweries listed per country in ranges of days (default: the 7 and the 30 days up to each feed day)."""
+    path = f"{storage.work_dir(spark, 'active_breweries')}/summaries"
+    feed = tables.brewery_feed(spark, tables_dir)
+    active.store_summaries(feed, path)
+    return active.active_breweries(spark, path, active.trailing_ranges(feed) if ranges is None else ranges)
+
+
 def gold_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change of gold counts from each feed day to the next."""
     return history.gold_day_over_day(tables.brewery_feed(spark, tables_dir))
