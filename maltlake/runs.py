@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from maltlake.operators.clean import clean_records
-from maltlake.operators import active, aggregate, classify, clean, dedup, geo, graph, history, quality, reports, sketches
+from maltlake.operators import active, aggregate, classify, clean, dedup, geo, graph, history, nearest, quality, reports, sketches
 from maltlake.plans import incremental, layers
 from maltlake.schema import BREWERIES, RAW_FIELDS, RAW_RECORD_SCHEMA
 from maltlake.sources import api, bronze, lookup, storage, tables
@@ -422,6 +422,11 @@ def nearby_breweries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.nearby_breweries(tables.brewery_current(spark, tables_dir))
 
 
+def nearest_breweries(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The five nearest other breweries of every brewery, however far away."""
+    return nearest.nearest_breweries(tables.brewery_current(spark, tables_dir), k)
+
+
 def location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Brewery positions grouped into regional clusters."""
     return geo.location_clusters(tables.brewery_current(spark, tables_dir))
