@@ -332,13 +332,19 @@ def api_field_drift(api_pages: DataFrame) -> DataFrame:
     """
     from maltlake.sources.api import body_elements, choose_responses
 
-    records = (choose_responses(api_pages).select("ingest_date", F.explode(body_elements("body")).alias("record"))
-               .select("ingest_date", F.try_variant_get(F.try_parse_json("record"), "$", "map<string,variant>").alias("fields"))
-               .where(F.col("fields").isNotNull()))
+    # As variants, objects differ from texts that look like them.  Bodies that repeat a field of an object are no
+    # variants: their elements are parsed one by one, and the field's last value counts.
+    typed = F.transform(F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>"), lambda e: F.when(
+        F.schema_of_variant(e).startswith("OBJECT"), F.try_variant_get(e, "$", "map<string,variant>")))
+    repeated = F.transform("elements", lambda e: F.from_json(e, "map<string,variant>"))
+    records = (choose_responses(api_pages).withColumn("elements", body_elements("body")).where(F.col("elements").isNotNull())
+               .select("ingest_date", F.explode(F.coalesce(typed, repeated)).alias("fields"))
+               .where(F.col("fields").isNotNull()).withColumn("entries", F.map_entries("fields")))
     needed = F.array(*[F.lit(f) for f in RAW_FIELDS])
     absent = F.transform(F.array_except(needed, F.map_keys("fields")),
                          lambda f: F.struct(f.alias("FIELD"), F.lit("missing").alias("TYPE")))
-    present = F.transform(F.map_entries("fields"), lambda e: F.struct(
+    last = F.filter("entries", lambda e, i: ~F.exists(F.slice("entries", i + 2, F.size("entries")), lambda later: later["key"] == e["key"]))
+    present = F.transform(last, lambda e: F.struct(
         e["key"].alias("FIELD"), F.regexp_extract(F.schema_of_variant(e["value"]), "^[A-Z]+", 0).alias("TYPE")))
     names = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null", "missing": "missing"}
     kind = F.coalesce(*[F.when(F.col("TYPE") == t, F.lit(name)) for t, name in names.items()], F.lit("number"))

@@ -145,7 +145,7 @@ def gold_history_by_day(silver_days: DataFrame, spec: TableSpec = BREWERIES) ->
 
 def backfill_daily_refresh(spark: SparkSession, api_pages: DataFrame, root: str,
                            spec: TableSpec = BREWERIES, *, days_per_step: int = 15,
-                           redo: Sequence[dt.date] = ()) -> DataFrame:
+                           redo: Sequence[dt.date | str] = ()) -> DataFrame:
     """Replay the daily job for every day of ``api_pages`` into a gold history.
 
     Days are processed in steps of ``days_per_step``; each step lands its days'
@@ -160,7 +160,7 @@ def backfill_daily_refresh(spark: SparkSession, api_pages: DataFrame, root: str,
     bronze_root, history = f"{root}/bronze", f"{root}/gold_history"
     wanted = sorted(r[0] for r in api_pages.select("ingest_date").distinct().collect())
     done = set(_written_days(spark, history))
-    for day in sorted(done & set(redo)):
+    for day in sorted(done & {as_date(d) for d in redo}):
         land_responses(api_pages, bronze_root, f"{root}/quarantine", day)
         silver = clean_records(bronze_records(spark, bronze_root, day), spec).withColumn("INGEST_DATE", F.lit(day))
         storage.replace_day(gold_history_by_day(silver, spec), history, day)

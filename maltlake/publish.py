@@ -2,6 +2,8 @@
 
     python -m maltlake.publish urls URL_TABLE --date D --bronze PATH --silver PATH --gold PATH
     python -m maltlake.publish files BRONZE_TREE --silver PATH [--date D]
+    python -m maltlake.publish silver FILE SILVER [--mode append]
+    python -m maltlake.publish gold SILVER GOLD [--mode append]
 
 Input is read and checked as a whole before anything published is replaced, so
 a failed fetch or a broken file leaves the tables as they were.
@@ -19,7 +21,7 @@ from pyspark.sql import types as T
 
 from maltlake.operators.history import DAY, silver_history
 from maltlake.plans import layers
-from maltlake.schema import BREWERIES, RAW_FIELDS, RAW_RECORD_SCHEMA, TableSpec
+from maltlake.schema import BREWERIES, TableSpec
 from maltlake.sources import api, bronze, storage
 
 
@@ -49,6 +51,39 @@ def publish_from_urls(urls: DataFrame, date: dt.date | str, bronze_path: str, si
     return layers.silver_to_gold(spark, silver_path, gold_path, spec)
 
 
+def _arrays(files: DataFrame) -> DataFrame:
+    """``files`` as they are; a body that is not one JSON array fails the job when it is reached."""
+    broken = F.raise_error(F.concat(F.lit("not one JSON array: "), F.col("path")))
+    return files.withColumn("body", F.when(api.is_json_array(), F.col("body")).otherwise(broken))
+
+
+def clean_file(spark: SparkSession, source: str, silver_path: str, mode: str = "replace", spec: TableSpec = BREWERIES) -> DataFrame:
+    """Clean one day's JSON-array file (or a folder of them) into silver by location; returns silver.
+
+    ``mode`` is ``replace`` (trim spaces, replace the table) or ``append`` (strip
+    all white space, add to the table).  All input is read and checked first.
+    """
+    storage.require_paths(source=source, silver_path=silver_path)
+    strip = _is_append(mode)
+    if not storage.path_exists(spark, source):
+        raise FileNotFoundError(f"no bronze file at {source}")
+    files = spark.read.text(source, wholetext=True).select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("path"))
+    records = _staged(api.explode_records(_arrays(files), ()), "file_records")
+    return layers.bronze_to_silver(records, silver_path, None, spec, strip=strip, append=strip)
+
+
+def count_silver(spark: SparkSession, silver_path: str, gold_path: str, mode: str = "replace", spec: TableSpec = BREWERIES) -> DataFrame:
+    """Count existing silver into gold; returns gold.  In mode ``append``, groups with a NULL key are left out and gold is one sorted file."""
+    plain = not _is_append(mode)
+    return layers.silver_to_gold(spark, silver_path, gold_path, spec, drop_null_keys=not plain, single_file=not plain)
+
+
+def _is_append(mode: str) -> bool:
+    if mode not in ("replace", "append"):
+        raise ValueError(f"mode must be replace or append, not {mode!r}")
+    return mode == "append"
+
+
 def bronze_files_to_silver(spark: SparkSession, bronze_tree: str, silver_path: str, date: dt.date | str | None = None,
                            spec: TableSpec = BREWERIES) -> DataFrame:
     """Clean a year/month/day tree of JSON-array files into silver by day and location; returns silver.
@@ -61,10 +96,7 @@ def bronze_files_to_silver(spark: SparkSession, bronze_tree: str, silver_path: s
     files = bronze.read_array_files(spark, bronze_tree)
     if day is not None:
         files = files.where(F.col("ingest_date") == F.lit(day))
-    broken = F.raise_error(F.concat(F.lit("not one JSON array: "), F.col("path")))
-    elements = files.select("ingest_date", F.explode(F.coalesce(api.body_elements(), broken)).alias("element"))
-    records = elements.select("ingest_date", F.from_json("element", RAW_RECORD_SCHEMA).alias("r")).select(
-        "ingest_date", *[F.col("r")[f].alias(f) for f in RAW_FIELDS])
+    records = api.explode_records(_arrays(files), ("ingest_date",))
     silver = _staged(silver_history(records, spec), "dated_silver")
     if day is None:
         storage.write_partitioned(silver, silver_path, [DAY, *spec.partition_keys])
@@ -85,13 +117,22 @@ def main(argv: list[str] | None = None) -> int:
     files.add_argument("tree")
     files.add_argument("--silver", required=True)
     files.add_argument("--date")
+    for name, about in (("silver", "clean one day's JSON-array file into silver"), ("gold", "count existing silver into gold")):
+        step = kinds.add_parser(name, help=about)
+        step.add_argument("source")
+        step.add_argument("target")
+        step.add_argument("--mode", choices=("replace", "append"), default="replace")
     args = parser.parse_args(argv)
     if args.kind == "urls":
         storage.require_paths(table=args.table, bronze=args.bronze, silver=args.silver, gold=args.gold)
         layers.as_date(args.date)
+    elif args.kind in ("silver", "gold"):
+        storage.require_paths(source=args.source, target=args.target)
     spark = SparkSession.builder.appName(f"maltlake-publish-{args.kind}").getOrCreate()
     if args.kind == "urls":
         publish_from_urls(spark.read.parquet(args.table), args.date, args.bronze, args.silver, args.gold)
+    elif args.kind in ("silver", "gold"):
+        (clean_file if args.kind == "silver" else count_silver)(spark, args.source, args.target, args.mode)
     else:
         bronze_files_to_silver(spark, args.tree, args.silver, args.date)
     return 0
