@@ -1,10 +1,12 @@
 """Licences of files: from their own text, or else from the nearest directory above.
 
-Lines that speak of licences are compared with short licence texts by the cosine of
-their TF-IDF vectors.  Only words of those texts have a weight in a vector,
-so the vectors are sparse and the vocabulary is fixed.  How rare a word is comes
-from all files.  A file without a licence of its own takes that of the
-nearest directory above it which holds a licence file.
+Headers and licence files are read as flowing text: comment marks and line breaks are
+taken out, so a wrapped statement is whole again.  Every sentence and every single line that
+speaks of licences is compared with the statements of known licences by the cosine of
+their TF-IDF vectors.  All words count, also those of no known licence, so a
+statement about another licence stays apart.  How rare a word is comes from all files.
+A file without a licence of its own takes that of the nearest directory above it which
+holds a licence file.
 """
 
 from __future__ import annotations
@@ -12,25 +14,55 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: The sentences by which the licences ask to be named, by SPDX identifier.
+
+def _gnu(name: str, version: str) -> tuple[str, ...]:
+    """How a GNU licence asks to be named, and the title of its text."""
+    return (f"This work is licensed under the GNU {name} Public License, version {version}",
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License "
+            f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version",
+            f"GNU {name} Public License Version {version}")
+
+
+def _creative_commons(short: str, long: str) -> tuple[str, ...]:
+    return (f"Licensed under CC {short} 4.0", f"Licensed under a Creative Commons {long} 4.0 International License")
+
+
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met",)
+#: The statements by which licences are named or begin, by SPDX identifier.
 TEMPLATES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
-    "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted",
-                     "Released under the 3-Clause BSD License"),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0", "Licensed under a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0",
-                     "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0",
-                     "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3",),
-    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3",),
-    "MIT": ("Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
+    "AGPL-3.0": _gnu("Affero General", "3"),
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004"),
+    "BSD-2-Clause": (*_BSD, "Released under the 2-Clause BSD License"),
+    "BSD-3-Clause": (*_BSD, "Released under the 3-Clause BSD License",
+                     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+                     "derived from this software without specific prior written permission"),
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "GPL-2.0": _gnu("General", "2"),
+    "GPL-3.0": _gnu("General", "3"),
+    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
+            "that the above copyright notice and this permission notice appear in all copies", "Released under the ISC License"),
+    "LGPL-2.1": _gnu("Lesser General", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General", "3"),
+    "MIT": ("Released under the MIT License",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+            "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+            "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do "
+            "so, subject to the following conditions"),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
 }
-#: A line is looked at if it has one of these words.
-SPEAKS_OF_LICENCES = "(?i)licen[cs]|copyright|spdx|redistribution|permission is hereby"
-LICENCE_FILE = "(?i)(^|/)(licen[cs]e|copying|notice)(\\.[a-z]+)?$"
-LEAST_COSINE = 0.5
+#: A statement is looked at if it has one of these words.
+SPEAKS_OF_LICENCES = "(?i)licen[cs]|copyright|spdx|redistribution|permission"
+#: A statement with one of these words, where the known one has none, says the opposite.
+NEGATIONS = ("not", "never", "cannot", "isn", "neither", "nor")
+LICENCE_FILE = "(?i)(^|/)(licen[cs]e|copying|notice)([-._][a-z0-9._-]+)?$"
+LEAST_COSINE = 0.7
+_COMMENT = "(?m)^[ \\t]*(?:<!--|--+|//+|/?\\*+/?|[#;%]+)?[ \\t]*"
 
 
 def _terms(text: Column) -> Column:
@@ -40,37 +72,41 @@ def _terms(text: Column) -> Column:
 def scan(files: DataFrame, path: str = "path", text: str = "text", templates: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """The licence that each file's own text names: ``path``, ``licence`` and ``cosine``.
 
-    Every line of a text is looked at.  The best line decides; of equal
-    cosines, the first licence by name.  Files that name none are left out, as
+    The licence of whose statements the text holds most decides, then the best
+    cosine; of equal ones, the first licence by name.  Files that name none are left out, as
     are NULL and empty texts.
     """
     spark = files.sparkSession
     forms = spark.createDataFrame([(k, x) for k, v in sorted((templates or TEMPLATES).items()) for x in v], "licence string, form string")
-    vocabulary = sorted({w for r in forms.select(_terms(F.col("form")).alias("w")).collect() for w in r["w"]})
-    known = F.array(*[F.lit(w) for w in vocabulary])
-    lines = files.where(F.rlike(text, F.lit(SPEAKS_OF_LICENCES))).select(
-        F.col(path).alias("path"), F.explode(F.split(text, "\\R")).alias("line")).where(F.rlike("line", F.lit(SPEAKS_OF_LICENCES)))
-    said = lines.groupBy("line").agg(F.count(F.lit(1)).alias("files")).select(
-        "line", "files", F.array_intersect(_terms(F.col("line")), known).alias("words"))
-    total = said.agg(F.sum("files").alias("lines"))
-    holds = said.select("files", F.explode("words").alias("word")).groupBy("word").agg(F.sum("files").alias("holds"))
-    words = spark.createDataFrame([(w,) for w in vocabulary], "word string")  # one row per word of the licence texts
-    rarity = words.join(holds, "word", "left").join(total).select(
-        "word", F.log(1 + (1 + F.coalesce("lines", F.lit(0))) / (1 + F.coalesce("holds", F.lit(0)))).alias("idf"))
-
-    def vectors(rows: DataFrame, key: str, terms: Column) -> DataFrame:
-        each = rows.select(key, F.explode(terms).alias("word")).groupBy(key, "word").count().join(rarity, "word")
+    flowing = F.regexp_replace(F.regexp_replace(text, _COMMENT, ""), "\\s+", " ")
+    statements = F.concat(F.split(flowing, "[.!?:;] (?=[^a-z])"), F.split(F.regexp_replace(text, _COMMENT, ""), "\\R"))
+    said = files.where(F.rlike(text, F.lit(SPEAKS_OF_LICENCES))).select(
+        F.col(path).alias("path"), F.explode(F.array_distinct(statements)).alias("line")).where(F.rlike("line", F.lit(SPEAKS_OF_LICENCES)))
+    lines = said.select("path", F.array_join(_terms(F.col("line")), " ").alias("line"))
+    counted = lines.groupBy("line").agg(F.count(F.lit(1)).alias("files"))
+    total = counted.agg(F.sum("files").alias("lines"))
+    known = forms.select(F.array_join(_terms(F.col("form")), " ").alias("line"), F.lit(1).alias("files")).distinct()
+    holds = counted.unionByName(known).select("files", F.explode(F.array_distinct(F.split("line", " "))).alias("word")).groupBy("word").agg(
+        F.sum("files").alias("holds"))
+    rarity = holds.join(total).select("word", F.log(1 + (1 + F.coalesce("lines", F.lit(0))) / F.col("holds")).alias("idf"))
+
+    def vectors(rows: DataFrame, key: str) -> DataFrame:
+        each = rows.select(key, F.explode(F.split(key, " ")).alias("word")).groupBy(key, "word").count().join(rarity, "word")
         each = each.select(key, "word", (F.col("count") * F.col("idf")).alias("w"))
         norm = each.groupBy(key).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
         return each.join(norm, key).select(key, "word", (F.col("w") / F.col("norm")).alias("w"))
 
-    form = vectors(forms, "form", _terms(F.col("form"))).withColumnRenamed("w", "v")
-    line = vectors(said, "line", F.col("words"))
-    cosine = line.join(form, "word").groupBy("line", "form").agg(F.sum(F.col("w") * F.col("v")).alias("cosine")).join(forms, "form")
-    best = cosine.groupBy("line").agg(F.min(F.struct((-F.round("cosine", 9)).alias("less"), "licence")).alias("b")).where(
-        F.col("b.less") <= -LEAST_COSINE)
-    return (lines.join(best, "line").groupBy("path").agg(F.min("b").alias("b"))
-            .select("path", F.col("b.licence").alias("licence"), (-F.col("b.less")).alias("cosine")))
+    named = forms.select("licence", F.array_join(_terms(F.col("form")), " ").alias("form"))
+    form = vectors(named.select("form").distinct(), "form").withColumnRenamed("w", "v")
+    cosine = vectors(counted, "line").join(form, "word").groupBy("line", "form").agg(F.sum(F.col("w") * F.col("v")).alias("cosine"))
+    against = F.arrays_overlap(F.array_except(F.split("line", " "), F.split("form", " ")), F.array(*map(F.lit, NEGATIONS)))
+    alike = cosine.where((F.col("cosine") >= LEAST_COSINE) & ~against)
+    # A statement is that of its nearest forms only: those of neighbouring licences are alike, too.
+    nearest = alike.withColumn("most", F.max("cosine").over(Window.partitionBy("line"))).where(F.col("cosine") > F.col("most") - 1e-9)
+    found = lines.join(nearest.join(named, "form"), "line").groupBy("path", "licence").agg(
+        F.count_distinct("form").alias("forms"), F.round(F.max("cosine"), 9).alias("cosine"))
+    best = found.groupBy("path").agg(F.min(F.struct(-F.col("forms"), -F.col("cosine"), "licence", "cosine")).alias("b"))
+    return best.select("path", "b.licence", "b.cosine")
 
 
 def _directories(path: Column) -> Column:

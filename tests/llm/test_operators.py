@@ -195,6 +195,26 @@ def test_licences_are_own_or_inherited_from_the_nearest_folder(spark):
                    "p/q/r/b.txt": ("Apache-2.0", "inherited"), "p/q/c.txt": ("GPL-3.0", "own"), "top.txt": (None, None), None: (None, None)}
 
 
+def test_neighbouring_licences_are_told_apart(spark):
+    mpl = "/* This Source Code Form is subject to the terms of\n * the Mozilla Public License, v. 2.0. If a copy of the MPL was not\n * distributed with this file, You can obtain one at x. */\nint a;"
+    bsd = ("Copyright (c) A. All rights reserved.\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted "
+           "provided that the following conditions are met:\n\n1. Keep this notice.\n")
+    third = ("3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n"
+             "   this software without specific prior written permission.\n")
+    want = {"Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0", "Licensed under CC BY 4.0.": "CC-BY-4.0",
+            "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+            "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+            "This work is not licensed under the GNU General Public License, version 2.": None,
+            "Licensed under the Eclipse Public License 2.0": None, mpl: "MPL-2.0", bsd: "BSD-2-Clause", bsd + third: "BSD-3-Clause",
+            "Some prose\nReleased under the MIT License.\nmore prose, all of it without an end": "MIT", "We need a licence to sell beer.": None}
+    files = spark.createDataFrame([(f"f{i}/x", t, 1.0) for i, t in enumerate(want)] + [("p/LICENSE-MIT", "Released under the MIT License", 0.0), ("p/a.c", "int b;", 0.0)],
+                                  "path string, text string, cosine double")
+    got = {r.path: r.licence for r in licences.file_licences(files).collect()}
+    assert [got[f"f{i}/x"] for i in range(len(want))] == list(want.values())
+    assert got["p/a.c"] == got["p/LICENSE-MIT"] == "MIT"
+    assert licences.file_licences(files.limit(0)).count() == 0
+
+
 def test_toxicity_scores_do_not_depend_on_how_the_model_is_held(spark, monkeypatch):
     rnd = random.Random(11)
     rows = [(i, " ".join(rnd.choices("lorem ipsum dolor sit amet".split(), k=20) + ["vexgru"] * (i % 3 == 0)), int(i % 3 == 0)) for i in range(90)]
