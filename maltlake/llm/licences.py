@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from maltlake.llm.common import settle
+
 
 def _gnu(name: str, version: str) -> tuple[str, ...]:
     """How a GNU licence asks to be named, and the title of its text."""
@@ -82,7 +84,7 @@ def scan(files: DataFrame, path: str = "path", text: str = "text", templates: di
     statements = F.concat(F.split(flowing, "[.!?:;] (?=[^a-z])"), F.split(F.regexp_replace(text, _COMMENT, ""), "\\R"))
     said = files.where(F.rlike(text, F.lit(SPEAKS_OF_LICENCES))).select(
         F.col(path).alias("path"), F.explode(F.array_distinct(statements)).alias("line")).where(F.rlike("line", F.lit(SPEAKS_OF_LICENCES)))
-    lines = said.select("path", F.array_join(_terms(F.col("line")), " ").alias("line"))
+    lines = settle(said.select("path", F.array_join(_terms(F.col("line")), " ").alias("line")), "licence_lines")  # texts are read once
     counted = lines.groupBy("line").agg(F.count(F.lit(1)).alias("files"))
     total = counted.agg(F.sum("files").alias("lines"))
     known = forms.select(F.array_join(_terms(F.col("form")), " ").alias("line"), F.lit(1).alias("files")).distinct()
