@@ -51,6 +51,8 @@ def deduplicate(docs: DataFrame, index_table: str, key: str = "doc_id", text: st
     _append(first.join(index.hint("merge"), "digest", "left_anti"), index_table, buckets)
     spark.catalog.refreshTable(index_table)
     stays = spark.table(index_table).hint("merge").join(groups.select("digest", "group_size"), "digest")
+    # Two runs that append a digest at once leave two rows for it, which are read as one.
+    stays = stays.groupBy("digest", "group_size").agg(F.max("keep_id").alias("keep_id"))
     return _decisions(rows, settle(stays, "stays"), key)
 
 
