@@ -123,7 +123,7 @@ def viterbi(score: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
     first = (np.cumsum(count) - count)[order]
     steps = count.max(initial=0)
     active = np.searchsorted(-count[order], -np.arange(steps), side="left")  # texts with more than t words
-    back = np.zeros(score.shape, np.int8)
+    back = np.zeros(score.shape, np.int16)
     total = np.zeros((texts, score.shape[1]), np.float64)
     for t in range(steps):
         live = total[:active[t]]
@@ -134,7 +134,7 @@ def viterbi(score: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
             back[first[:active[t]] + t] = np.where(stay, np.arange(score.shape[1]), top[:, None])
             np.maximum(live, changed, out=live)
         live += score[first[:active[t]] + t]
-    label = np.zeros(len(score), np.int8)
+    label = np.zeros(len(score), np.int16)
     at = np.zeros(texts, np.int64)
     for t in range(steps - 1, -1, -1):
         n = active[t]
@@ -149,7 +149,7 @@ def label_words(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.n
     """(text, language number, bytes) of every word."""
     slot, starts, text, scripts = word_grams(texts)
     if not len(starts) or not model.languages:
-        return np.zeros(0, np.int64), np.zeros(0, np.int8), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int16), np.zeros(0, np.int64)
     score = np.add.reduceat(model.chances[slot], starts, axis=0)
     candidate = (scripts[:, None] & model.scripts) == scripts[:, None]
     score = np.where(candidate | ~candidate.any(axis=1, keepdims=True), score, score.min(axis=1, keepdims=True) - 2 * SWITCH)
