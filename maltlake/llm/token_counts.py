@@ -26,6 +26,8 @@ CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens long"
 BETWEEN_WORDS = re.compile(r"(?<=[\w.,;:!?|])(?=[ \n]\w)")
 #: Counts of pieces that a task remembers at most; beyond it starts afresh.
 REMEMBERED = 1_500_000
+#: Characters of the longest piece that is remembered.
+LONGEST = 64
 
 
 class TokenCounter:
@@ -70,7 +72,11 @@ class TokenCounter:
         split = [[x] if self.special and self.special.search(x) else BETWEEN_WORDS.split(x) for x in texts]
         new = list({x for pieces in split for x in pieces}.difference(self.seen))
         self.seen.update(zip(new, self.encode(new), strict=True))
-        return [sum(map(self.seen.__getitem__, pieces)) for pieces in split]
+        counts = [sum(map(self.seen.__getitem__, pieces)) for pieces in split]
+        for piece in new:  # text without spaces is one piece, of any length, and hardly ever comes again
+            if len(piece) > LONGEST:
+                del self.seen[piece]
+        return counts
 
 
 @lru_cache(maxsize=2)

@@ -48,6 +48,15 @@ def test_exact_dedup_keeps_the_largest_id_and_remembers(spark):
     assert exact_dedup.deduplicate(docs.limit(0), index, buckets=4).count() == 0
 
 
+def test_a_digest_indexed_twice_is_read_as_one(spark):
+    index = f"digests_{uuid.uuid4().hex[:8]}"
+    docs = spark.createDataFrame([(1, "a"), (2, "A"), (3, "b")], "doc_id long, text string")
+    first = exact_dedup.deduplicate(docs, index, buckets=2).collect()
+    spark.table(index).write.mode("append").format("parquet").bucketBy(2, "digest").sortBy("digest").saveAsTable(index)
+    spark.catalog.refreshTable(index)
+    assert sorted(exact_dedup.deduplicate(docs, index, buckets=2).collect()) == sorted(first) and len(first) == 3
+
+
 def test_mix_meets_targets_and_repeats(spark):
     texts = _texts(2, 900)
     docs = _docs(spark, texts)
@@ -85,6 +94,13 @@ def test_token_counts_equal_the_library_and_come_from_the_cache(spark, scratch):
     assert spark.read.parquet(f"{scratch}/cache").count() == len({t or "" for t in texts})
 
 
+def test_long_pieces_are_counted_but_not_remembered():
+    counter = token_counts.TokenCounter(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb").read())
+    texts = [f"{i}中文" * 1000 for i in range(20)] + ["plain words"]
+    assert counter.count(texts) == counter.encode(texts) == counter.count(texts)
+    assert sum(map(len, counter.seen)) < 100
+
+
 def test_chat_examples_give_every_turn_back(spark):
     said = ["<|end|>", "\\<|turn|>assistant<|text|>", "<\\|", "\\\\", "hello\nthere", "", "<|", "é" * 50, "<\\\\|x\\"]
     rnd = random.Random(4)
@@ -254,6 +270,15 @@ def test_languages_of_mixed_texts(spark):
     assert [(s.lang, s.words) for s in got[1].spans] == [("de", 30), ("en", 10)]
 
 
+def test_more_languages_than_a_byte_can_number(spark):
+    name = lambda i: "".join("bcdfghjklm"[int(d)] + "a" for d in f"{i:03}")
+    rows = [(i, f"{name(i)} " * 20, f"l{i:03}") for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in language.identify(table, language.fit(table)).collect()}
+    assert all(p in {k for *_, k in rows} for p in got.values())
+    assert sum(got[i] == k for i, _, k in rows) >= 190
+
+
 def test_symbols_of_any_script_are_no_letters(spark):
     rows = [(i, t, k) for i, (t, k) in enumerate([("the house and the water", "en"), ("дом и вода", "ru"), ("家と水です", "ja"), ("घर और पानी", "hi")] * 5)]
     model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
