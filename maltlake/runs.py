@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from maltlake.operators.clean import clean_records
 from maltlake.operators import active, aggregate, classify, clean, dedup, geo, graph, history, nearest, quality, reports, sketches
-from maltlake.plans import incremental, layers
+from maltlake.plans import guarded, incremental, layers
 from maltlake.schema import BREWERIES, RAW_FIELDS, RAW_RECORD_SCHEMA
 from maltlake.sources import api, bronze, lookup, storage, tables
 
@@ -79,6 +79,13 @@ def backfill_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          storage.work_dir(spark, "backfill"))
 
 
+def guarded_refresh(spark: SparkSession, tables_dir: str, least: float = 0.95) -> DataFrame:
+    """Run the daily job for every day, holding back those with too few usable pages; returns what was served after each."""
+    kept = guarded.GuardedTables(spark, storage.work_dir(spark, "guarded_refresh"), least)
+    kept.refresh(tables.api_pages(spark, tables_dir))
+    return kept.report()
+
+
 def bronze_to_silver(spark: SparkSession, tables_dir: str, date: dt.date | str | None = None) -> DataFrame:
     """Clean one day of landed records into silver partitioned by location; returns silver."""
     feed = tables.brewery_feed(spark, tables_dir)
