@@ -26,41 +26,60 @@ from maltlake.llm.word_hashes import shingles, words
 SEED = 5
 #: Bytes of item texts in a block, the only data that is broadcast.
 BLOCK_BYTES = 16 << 20
-_BASE, _MODULUS = 1_000_003, (1 << 61) - 1
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))  # shifts a run's hash back to the start
 
 
-def _rolling(tokens: list[int], free: list[bool], size: int) -> Iterator[tuple[int, int]]:
-    """Karp-Rabin hashes of all runs of ``size`` free tokens, with where they start."""
-    drop, value, held = pow(_BASE, size, _MODULUS), 0, 0
-    for i, token in enumerate(tokens):
-        if not free[i]:
-            value = held = 0
-            continue
-        value, held = (value * _BASE + token) % _MODULUS, held + 1
-        if held > size:
-            value, held = (value - tokens[i - size] * drop) % _MODULUS, size
-        if held == size:
-            yield i - size + 1, value
+class Rolling:
+    """Karp-Rabin hashes of all runs of free tokens, of any size, modulo 2 ** 64."""
 
+    def __init__(self, tokens: np.ndarray):
+        self.free = np.ones(len(tokens), bool)
+        power, self.back = (np.cumprod(np.append(np.uint64(1), np.full(len(tokens), x))) for x in (_BASE, _INVERSE))
+        self.total = np.append(np.uint64(0), np.cumsum(tokens * power[:-1]))
 
-def tiles(item: list[int], text: list[int], least: int = SEED, longest: int | None = None) -> list[tuple[int, int, int]]:
+    def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the runs of ``size`` free tokens start, and their hashes."""
+        taken = np.append(0, np.cumsum(~self.free))
+        at = np.flatnonzero(taken[size:] == taken[:len(taken) - size])
+        return at, (self.total[at + size] - self.total[at]) * self.back[at]
+
+
+def tiles(item: np.ndarray, text: np.ndarray, least: int = SEED, longest: int | None = None) -> list[tuple[int, int, int]]:
     """Greedy tiling of ``item`` by ``text``: (start in item, start in text, tokens), longest first.
 
+    If a match has some size, parts of it match at every smaller one.  So the
+    longest size that matches is found by halving, and sizes without a match are never tried in turn.
+    Of equally long matches the first in the item goes first, to the first free place in the text.
     No match is longer than ``longest``, if that is known.
     """
-    free_item, free_text, found = [True] * len(item), [True] * len(text), []
-    size = min(len(item), len(text), longest or len(item))
-    while size >= least:
+    item, text = np.asarray(item, np.uint64), np.asarray(text, np.uint64)
+    ours, theirs, found = Rolling(item), Rolling(text), []
+    most = min(len(item), len(text), longest or len(item))
+    while most >= least:
+        low, size = least - 1, most
+        while low < most:
+            if np.isin(ours.runs(size)[1], theirs.runs(size)[1]).any():
+                low = size
+            else:
+                most = size - 1
+            size = (low + most + 1) // 2
+        if most < least:
+            break
         places: dict[int, list[int]] = {}
-        for at, value in _rolling(text, free_text, size):
+        (starts, values), (others, hashes) = ours.runs(most), theirs.runs(most)
+        wanted = np.isin(hashes, values)
+        for at, value in zip(others[wanted][::-1].tolist(), hashes[wanted][::-1].tolist()):
             places.setdefault(value, []).append(at)
-        for at, value in list(_rolling(item, free_item, size)) if places else []:
-            for other in places.get(value, ()):
-                if all(free_item[at:at + size]) and all(free_text[other:other + size]) and item[at:at + size] == text[other:other + size]:
-                    free_item[at:at + size] = free_text[other:other + size] = [False] * size
-                    found.append((at, other, size))
-                    break
-        size = min(size - 1, sum(free_item))
+        wanted = np.isin(values, hashes)
+        for at, value in zip(starts[wanted].tolist(), values[wanted].tolist()):
+            rest = places[value]
+            while rest and ours.free[at:at + most].all():
+                other = rest.pop()  # a place that is taken now stays taken
+                if theirs.free[other:other + most].all() and (item[at:at + most] == text[other:other + most]).all():
+                    ours.free[at:at + most] = theirs.free[other:other + most] = False
+                    found.append((at, other, most))
+        most -= 1
     return found
 
 
@@ -79,8 +98,8 @@ class Items:
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[(self.seed >> np.uint64(44)).astype(np.int64)] = True
 
-    def tokens(self, i: int) -> list[int]:
-        return self.word[self.first[i]:self.first[i + 1]].tolist()
+    def tokens(self, i: int) -> np.ndarray:
+        return self.word[self.first[i]:self.first[i + 1]]
 
     def compare(self, texts: pa.Array, coverage: float) -> Iterator[tuple[int, int, float, int, int]]:
         """(text, item, coverage, tiles, longest tile) of pairs that reach ``coverage``."""
@@ -106,11 +125,10 @@ class Items:
             if (np.cumsum(covered)[:-1] > 0).sum() < coverage * len(item):  # tiles cover no more than seeds do
                 continue
             at = np.unique((hit[match[group]] - offsets[t])[:, None] + np.arange(SEED))
-            near = word[first[t] + at].tolist()
-            gaps = np.flatnonzero(np.diff(at) > 1) + 1  # words without a seed are in no tile; a gap stands for them
-            for gap in gaps[::-1]:
-                near.insert(gap, -1 - int(gap))
-            found = tiles(item, near)
+            gaps = np.flatnonzero(np.diff(at) > 1) + 1  # words without a seed are in no tile; a number stands for them
+            near = np.insert(word[first[t] + at], gaps, gaps.astype(np.uint64))
+            row = np.split(places, np.flatnonzero(np.diff(places) > 1) + 1)  # a match has a seed at each of its places
+            found = tiles(item, near, longest=max(map(len, row)) + SEED - 1)
             share = sum(x[2] for x in found) / len(item)
             if share >= coverage:
                 yield int(t), int(i), share, len(found), max(x[2] for x in found)

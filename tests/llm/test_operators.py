@@ -178,6 +178,25 @@ def test_tiles_are_longest_first_and_never_overlap():
     assert decontaminate.tiles([1, 2, 3], [3, 2, 1], least=2) == []
 
 
+def _tiles_by_trying_every_length(item, text, least):
+    ours, theirs, found = [True] * len(item), [True] * len(text), []
+    for size in range(min(len(item), len(text)), least - 1, -1):
+        for at in range(len(item) - size + 1):
+            for other in range(len(text) - size + 1):
+                if item[at:at + size] == text[other:other + size] and all(ours[at:at + size]) and all(theirs[other:other + size]):
+                    ours[at:at + size] = theirs[other:other + size] = [False] * size
+                    found.append((at, other, size))
+    return found
+
+
+def test_tiles_equal_those_found_by_trying_every_length():
+    rnd = random.Random(11)
+    for _ in range(300):
+        item, text = ([rnd.randint(1, kinds) for _ in range(rnd.randint(0, 40))] for kinds in [rnd.randint(1, 6)] * 2)
+        least = rnd.randint(1, 5)
+        assert decontaminate.tiles(item, text, least) == _tiles_by_trying_every_length(item, text, least)
+
+
 def test_reordered_benchmark_items_are_found(spark):
     rnd = random.Random(7)
     item = [f"q{i}" for i in range(30)]
