@@ -1,7 +1,8 @@
 """Prepare the documents of a corpus for training, stage by stage.
 
 Each stage takes what the stage before it kept, written as Parquet and read
-again, so that a failed run loses one stage at most.
+again, so that a failed run loses one stage at most.  Documents may have any
+further columns, whatever their names: stages carry them along unread.
 """
 
 from __future__ import annotations
@@ -34,11 +35,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     decided = exact_dedup.deduplicate(docs, f"digests_{uuid.uuid4().hex[:12]}")
     own = settle(decided.where(F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") <= 2)), "kept_copies")
     kept = own.where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_kept"))
-    rows = docs.withColumn("_digest", F.sha2(ascii_lower(F.col("text")), 256))
+    rows = _numbered(docs).withColumn("_digest", F.sha2(ascii_lower(F.col("text")), 256))
     found = rows.join(kept, (F.col("_digest") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
     if not own.where("copy = 2").isEmpty():  # rows that repeat both the id and the text
         found = found.dropDuplicates(["_digest"])
-    return found.drop("_digest")
+    return found.select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,23 +52,28 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return decontaminate.without_leaks(_numbered(docs), table(spark, sf_dir, "benchmark"), key="_row").drop("_row")
+    return decontaminate.without_leaks(_numbered(docs), table(spark, sf_dir, "benchmark"), key="_row").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, each as often as it is read, with ``epoch`` counting from 1."""
+    """The documents of the mix, each as often as it is read, with ``epoch`` counting from 1 (in place of a column of that name)."""
     mixed = mixing.mix(with_quality(spark, sf_dir, _numbered(docs)), mixing.word_count(F.col("text")), "_row", weight=F.col("quality"))
-    return mixed.where("times > 0").select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("times"))).alias("epoch"))
+    own = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() != "epoch"]
+    return mixed.where("times > 0").select(*own, F.explode(F.sequence(F.lit(1), F.col("times"))).alias("epoch"))
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_row``, a number from id and text: ids may be missing or repeated, and rows are read several times."""
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    """What the stages read of every document, the document itself as ``doc``, and ``_row``, a number from id and text.
+
+    Ids may be missing or repeated, and rows are read several times.  Within
+    ``doc``, no column of the documents can clash with one that a stage adds.
+    """
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), "doc_id", "text", "lang", "source", F.xxhash64("doc_id", "text").alias("_row"))
 
 
 def _with(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """The numbered rows whose number is in ``kept``."""
-    return rows.join(kept.distinct(), "_row", "left_semi").drop("_row")
+    """The numbered documents whose number is in ``kept``."""
+    return rows.join(kept.distinct(), "_row", "left_semi").select("doc.*")
 
 
 STAGES = [
