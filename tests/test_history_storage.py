@@ -1,5 +1,7 @@
 """Dated silver and gold: recomputing one day replaces that day only, as a whole."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,3 +65,17 @@ def test_empty_feed_gives_empty_histories(spark, data_dir, scratch):
     assert out.count() == 0
     pages = tables.api_pages(spark, f"{data_dir}/sf0.001").where(F.lit(False))
     assert layers.backfill_daily_refresh(spark, pages, f"{scratch}/lake").count() == 0
+
+
+def test_history_keeps_one_file_for_each_small_folder(spark, data_dir, scratch):
+    feed = tables.brewery_feed(spark, f"{data_dir}/sf0.001").repartition(8)
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "10k")  # as if the feed were far larger than one task's share
+    try:
+        layers.write_silver_history(feed, f"{scratch}/silver")
+    finally:
+        spark.conf.set(setting, before)
+    folders = [str(f.parent) for f in Path(f"{scratch}/silver").rglob("*.parquet")]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(set(folders)) > 50 and len(folders) < len(set(folders)) + tasks
