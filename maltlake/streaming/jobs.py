@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from maltlake.operators.clean import clean_records
@@ -47,16 +48,22 @@ def day_instant(c: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(c).cast("bigint") * 86400)
 
 
-def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def _file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
+    """Parquet files as a stream; without ``files_per_batch``, all files that landed since the last batch make the next."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
+
+
+def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
     """Landed feed records arriving as Parquet files in ``source`` (oldest files first)."""
-    return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(source))
+    return _file_stream(spark, source, FEED_SCHEMA, files_per_batch)
 
 
-def read_api_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def read_api_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
     """Raw API responses arriving as Parquet files in ``source``."""
-    return (spark.readStream.schema(API_PAGES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(source))
+    return _file_stream(spark, source, API_PAGES_SCHEMA, files_per_batch)
 
 
 def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
