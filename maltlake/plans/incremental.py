@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,11 +27,10 @@ START = "start"
 def merge_changes(silver: DataFrame, day: DataFrame, key: str = "ID") -> DataFrame:
     """The distinct rows of both tables with their ``CHANGE``: a key listed in ``day`` keeps exactly the rows it has there."""
     columns = silver.columns
-    listed = day.select(F.col(key).alias("_listed")).distinct()
-    old = silver.join(listed, F.col(key) == F.col("_listed"), "left").select(
-        *columns, F.lit(True).alias("_old"), F.lit(False).alias("_new"), F.col("_listed").isNotNull().alias("_replaced"))
-    new = day.select(*columns, F.lit(False).alias("_old"), F.lit(True).alias("_new"), F.lit(True).alias("_replaced"))
-    rows = old.unionByName(new).groupBy(*columns).agg(*[F.bool_or(c).alias(c) for c in ("_old", "_new", "_replaced")])
+    both = silver.withColumn("_new", F.lit(False)).unionByName(day.select(*columns).withColumn("_new", F.lit(True)))
+    # Equal rows share their key, so the one shuffle that brings a key's rows together serves both steps.
+    listed = both.withColumn("_replaced", F.bool_or("_new").over(Window.partitionBy(key)))
+    rows = listed.groupBy(*columns).agg(F.bool_or(~F.col("_new")).alias("_old"), *[F.bool_or(c).alias(c) for c in ("_new", "_replaced")])
     change = F.when(~F.col("_old"), 1).when(F.col("_new") | ~F.col("_replaced"), 0).otherwise(-1)
     return rows.select(*columns, change.alias("CHANGE"))
 
@@ -69,7 +68,7 @@ class IncrementalTables:
         return storage.path_exists(self.spark, f"{self._path('gold', day)}/_SUCCESS")
 
     def _write(self, rows: DataFrame, gold: DataFrame | None, day: dt.date | str) -> None:
-        rows.write.mode("overwrite").partitionBy("CHANGE").parquet(self._path("silver", day))
+        rows.write.mode("overwrite").option("compression", "zstd").partitionBy("CHANGE").parquet(self._path("silver", day))
         counts = self.spark.createDataFrame([], self.gold_schema) if gold is None else gold
         changed_counts(counts, self._rows(day), self.spec).write.mode("overwrite").parquet(self._path("gold", day))
 

@@ -53,3 +53,9 @@ def test_only_changed_rows_are_counted(spark):
     day = spark.createDataFrame([("a", 2), ("a", 2), ("a", 9), ("c", None), ("d", 4)], "ID string, X int")
     got = {(r.ID, r.X): r.CHANGE for r in incremental.merge_changes(old, day).collect()}
     assert got == {("a", 1): -1, ("a", 2): 0, ("a", 9): 1, ("b", 3): 0, ("c", None): 0, ("d", 4): 1}
+
+
+def test_a_merge_shuffles_the_tables_once(spark):
+    old = spark.range(100).selectExpr("cast(id AS string) AS ID", "id AS X")
+    plan = incremental.merge_changes(old, old.where("X > 50"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "BroadcastExchange" not in plan
