@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 from urllib.parse import urlsplit
 from itertools import islice
 
@@ -118,18 +119,24 @@ def complete_exchanges(spark: SparkSession, path: str) -> None:
 def _exchange(spark: SparkSession, aside: str) -> None:
     """Move a journal's merged files into the table, then the files they replace out of it; moves already made are skipped."""
     moves = spark.read.schema(JOURNAL).json(f"{aside}/journal").collect()
-    for merged in (True, False):
-        with ThreadPoolExecutor(16) as pool:
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(lambda folder: _make_folder(spark, folder), {m.target.rpartition("/")[0] for m in moves}))
+        for merged in (True, False):
             list(pool.map(lambda m: _move(spark, m.source, m.target), [m for m in moves if m.merged == merged]))
     fs, mark = _located(spark, _address(spark, f"{aside}/exchanged"))
     fs.create(mark).close()
 
 
+def _make_folder(spark: SparkSession, address: str) -> None:
+    fs, folder = _located(spark, address)
+    fs.mkdirs(folder)
+
+
 def _move(spark: SparkSession, source: str, target: str) -> None:
-    (fs, old), (_, new) = _located(spark, source), _located(spark, target)
-    if fs.exists(new) and not fs.exists(old):
+    """Move one file into a folder that exists.  Every call to the file system counts here, as a table can have very many files."""
+    (fs, old), new = _located(spark, source), _hadoop_path(spark.sparkContext._jvm, target)
+    if not fs.exists(old) and fs.exists(new):
         return
-    fs.mkdirs(new.getParent())
     if not fs.rename(old, new):
         raise OSError(f"{source} could not be moved to {target}")
 
@@ -148,10 +155,20 @@ def _address(spark: SparkSession, path: str) -> str:
     return given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(given).toUri().toString()
 
 
+@lru_cache(maxsize=1)
+def _path_classes(jvm) -> tuple:
+    """Hadoop's ``Path`` and Java's ``URI``, looked up once: each part of their names costs a call to the JVM."""
+    return jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI
+
+
+def _hadoop_path(jvm, address: str):
+    path, uri = _path_classes(jvm)
+    return path(uri(address))
+
+
 def _located(spark: SparkSession, address: str):
     """The file system and path of an address."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(address))
+    path = _hadoop_path(spark.sparkContext._jvm, address)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 

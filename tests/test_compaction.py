@@ -75,6 +75,20 @@ def test_a_stopped_run_loses_no_row_and_the_next_one_completes_it(spark, scratch
     assert _rows(spark, path) == before and compaction.data_files(spark, path).count() == 4
 
 
+def test_moving_a_file_takes_few_calls_to_the_jvm(spark, scratch, monkeypatch):
+    _append(spark, f"{scratch}/silver")
+    files = [r.file for r in compaction.data_files(spark, f"{scratch}/silver").collect()]
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    compaction._move(spark, files[0], f"{files[0]}.moved")
+    monkeypatch.setattr(client, "send_command", lambda *a, **k: calls.append(a) or send(*a, **k))
+    for file in files[1:]:
+        compaction._move(spark, file, f"{file}.moved")
+    monkeypatch.undo()
+    assert len(calls) <= 20 * len(files[1:])
+    assert compaction.data_files(spark, f"{scratch}/silver").count() == 0
+
+
 def test_missing_tables_and_empty_paths_are_errors(spark, scratch):
     with pytest.raises(ValueError):
         compaction.compact(spark, " ")
