Compare each pair of near-duplicate candidates once

Symptom: near_duplicates spent much of its Python time on the last comparison across groups, although that finds few links.
Evidence: Similar texts share many buckets, and each bucket hashed its texts and confirmed its pairs anew. On 51,282 documents, 49,723 set comparisons covered only 8,193 different pairs.
Fix: A pair is compared in the least bucket that both texts are in, and in one block of it. Sketches are compared for many pairs at once instead of row by row.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 544 -> 554 s, shuffle 1.44 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6079 -> 3524 s, shuffle 22.33 -> 22.80 GB, spill 2.36 -> 0.79 GB, read 19.09 -> 19.09 GB, longest task 76 -> 29 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 0.6 GB of input CPU 4414 -> 1365 s, shuffle 1.59 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 351 -> 62 s, peak JVM execution memory of a task 445 -> 344 MB.

@@ -13,8 +13,8 @@ the sets' Jaccard similarity reaches the threshold; a group is whatever links co
    with a few comparisons for each of its members.
 4. Buckets that still hold several groups are compared across the groups, in
    blocks of bounded size.  Pairs that the sketches let through are confirmed
-   there, and a block returns only the links that join its groups.  No candidate
-   is capped or skipped.
+   there, each in one block however many buckets it shares, and a block returns
+   only the links that join its groups.  No candidate is capped or skipped.
 
 With 40 bands of 5 samples, a pair at similarity 0.8 shares no bucket once in
 ten million pairs; more similar pairs are missed less often still.
@@ -42,6 +42,8 @@ MARGIN = 0.15
 CENTRES = 2
 #: Members of a bucket that one task compares with as many others.
 BLOCK = 512
+#: Pairs of a block whose sketches are compared at once (a block has at least a row against all others at once).
+PAIRS = 8192
 #: Bits of a sort key that number the texts of a slice (4,096 at most); the others identify the shingle.
 TEXT_BITS = np.uint64(12)
 
@@ -112,20 +114,32 @@ def _estimate(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def _across_groups(size: int, percent: int):
     def compare(members: pa.Table) -> pa.Table:
-        """Links that join different groups in one block of a bucket, confirmed on the full sets."""
-        ids, n, group = (members.column(c).to_numpy() for c in ("id", "n", "group"))
+        """Links that join different groups in one block of a bucket, confirmed on the full sets.
+
+        Similar texts share many buckets.  A pair is compared in the least bucket that both are in, and
+        there in one block only.
+        """
+        ids, n, group, own = (members.column(c).to_numpy() for c in ("id", "n", "group", "own"))
+        bucket, x, y = (members.column(c)[0].as_py() for c in ("bucket", "x", "y"))
+        buckets = [set(b) for b in members.column("buckets").to_pylist()]
         sketch = np.frombuffer(b"".join(members.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
-        left, right, near = [], [], []
-        for i in range(len(ids) - 1):
-            j = i + 1 + np.flatnonzero(group[i + 1:] != group[i])
-            j = j[np.minimum(n[j], n[i]) * 100 >= percent * np.maximum(n[j], n[i])]
-            close = similarity(np.bitwise_count(sketch[j] ^ sketch[i]).sum(axis=1))
-            keep = close >= percent / 100 - MARGIN
-            left.append(np.full(keep.sum(), i))
+        left, right, near, every = [], [], [], np.arange(len(ids))
+        step = max(1, PAIRS // len(ids))
+        for start in range(0, len(ids), step):
+            i = every[start:start + step, None]
+            apart = (i < every) & (group[i] != group) & ((own[i] != own) | (x == y))
+            i, j = np.nonzero(apart & (np.minimum(n[i], n) * 100 >= percent * np.maximum(n[i], n)))
+            i += start
+            close = similarity(np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1))
+            keep = np.array([k for k in np.flatnonzero(close >= percent / 100 - MARGIN)
+                             if min(buckets[i[k]] & buckets[j[k]]) == bucket], np.int64)
+            left.append(i[keep])
             right.append(j[keep])
             near.append(close[keep])
-        left, right, near = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right, near))
-        asked = np.unique(np.append(left, right)).astype(np.int64)
+        left, right, near = (np.concatenate(x) for x in (left, right, near))
+        if not len(left):
+            return pa.table([pa.array([], pa.int64())] * 2, ["a", "b"])
+        asked = np.unique(np.append(left, right))
         texts = members.column("text").take(pa.array(asked)).combine_chunks()
         keys = distinct_shingles(texts, size)
         offsets, place = per_text(keys, len(asked)), dict(zip(asked.tolist(), range(len(asked))))
@@ -233,8 +247,11 @@ def _links(classes: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     mixed = mixed.groupBy("members", "who").agg(F.min("bucket").alias("bucket")).select("bucket")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    dealt = (grouped.join(mixed, "bucket").join(slim, "id").join(held, "id")
+    places = grouped.join(mixed, "bucket").groupBy("id", "group").agg(F.collect_list(F.struct("bucket", "members")).alias("places"))
+    dealt = (places.join(slim, "id").join(held, "id")
+             .select("id", "n", "group", "sketch", "text", F.col("places.bucket").alias("buckets"), F.inline("places"))
              .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "id", "n", "group", "sketch", "text"))
+             .select("bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own",
+                     "id", "n", "group", "sketch", "text", "buckets"))
     across = dealt.groupBy("bucket", "x", "y").applyInArrow(_across_groups(size, percent), "a long, b long")
     return first.unionByName(settle(across.distinct(), "second_links"))

@@ -117,7 +117,9 @@ def test_chat_examples_give_every_turn_back(spark):
     assert len(got) == 42 and examples.where("loss_chars > 0 and conv_id < 40").count() == sum(r == "assistant" and t != "" for _, _, r, t in rows)
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [near_dedup.BLOCK, 3])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     rnd = random.Random(5)
     base = [[f"w{rnd.randint(0, 3000)}" for _ in range(rnd.randint(3, 120))] for _ in range(12)]
     texts = []
@@ -143,6 +145,21 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+@pytest.mark.parametrize("bucket, x, y, own, links", [
+    (3, 0, 0, (0, 0), [(1, 2)]),  # the least bucket that both texts are in
+    (5, 0, 0, (0, 0), []),
+    (3, 0, 1, (0, 0), []),  # two texts of one part meet in the block (0, 0) only
+    (3, 0, 1, (0, 1), [(1, 2)]),
+])
+def test_two_texts_are_compared_in_one_block_only(bucket, x, y, own, links):
+    texts = pa.array(["a b c d e f g h i j k l", "a b c d e f g h i j k l m"])
+    n, _, _, sketch = near_dedup.signatures(texts, 5)
+    members = pa.table({"bucket": [bucket] * 2, "x": [x] * 2, "y": [y] * 2, "own": own, "id": [1, 2], "n": n, "group": [1, 2],
+                        "sketch": [s.tobytes() for s in sketch], "text": texts, "buckets": [[9, 5, 3], [3, 5, 7]]})
+    found = near_dedup._across_groups(5, 80)(members)
+    assert [*zip(*(found[c].to_pylist() for c in ("a", "b")))] == links
+
+
 @pytest.mark.parametrize("length", [24, 100])
 def test_repeats_equal_brute_force(spark, length):
     texts = _texts(6, 120) + ["theashed " * 60, "xy" * 90, "b" + "xy" * 90]
