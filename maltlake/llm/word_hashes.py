Look up scrambled bytes when words are hashed

Symptom: Hashing words took over half of the time in which near_duplicates signs its texts.
Evidence: Every byte of a text was scrambled anew with its place in the word, in a dozen passes over arrays of eight bytes for each byte. Hashing 40 MB of text took 1.8 s.
Fix: The scrambled bytes of a word's first 32 places come from a table of 64 KB; only later places are scrambled one by one. The hashes are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 544 -> 554 s, shuffle 1.44 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6079 -> 3524 s, shuffle 22.33 -> 22.80 GB, spill 2.36 -> 0.79 GB, read 19.09 -> 19.09 GB, longest task 76 -> 29 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 0.6 GB of input CPU 4414 -> 1365 s, shuffle 1.59 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 351 -> 62 s, peak JVM execution memory of a task 445 -> 344 MB.

@@ -23,6 +23,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _scrambled(byte: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Each byte, A-Z lower-cased, scrambled together with its place in the word."""
+    return mix(_BYTE[_LOWER[byte]] + place.astype(np.uint64) * _ODD)
+
+
+def _first_places(outside: np.ndarray) -> np.ndarray:
+    """The scrambled bytes of a word's first places, at ``place * 256 + byte``; 0 for bytes outside of words."""
+    place, byte = np.divmod(np.arange(_PLACES * 256), 256)
+    return np.where(outside[byte], np.uint64(0), _scrambled(byte, place))
+
+
+#: Most words are shorter: their bytes are looked up, which costs less than scrambling each anew.
+_PLACES = 32
+_OF_WORDS, _OF_LETTERS = _first_places(_SPACE), _first_places(_NOT_WORD)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of an Arrow string column without copying them, and its ``n + 1`` offsets; NULL is empty."""
     if texts.null_count:
@@ -54,11 +70,11 @@ def words(texts: pa.Array, letters_only: bool = False) -> tuple[np.ndarray, np.n
     if not len(starts):
         return np.zeros(0, np.uint64), first
     # The sum of a word's bytes, each scrambled together with its place in the word.
-    place = np.arange(len(data), dtype=np.int64)
-    place -= np.repeat(starts, np.diff(np.append(starts, len(data)))) if starts[0] == 0 else np.concatenate(
-        [np.zeros(starts[0], np.int64), np.repeat(starts, np.diff(np.append(starts, len(data))))])
-    terms = mix(_BYTE[_LOWER[data]] + place.astype(np.uint64) * _ODD)
-    terms[~inside] = 0
+    place = np.arange(len(data), dtype=np.int32)
+    place[starts[0]:] -= np.repeat(starts.astype(np.int32), np.diff(np.append(starts, len(data))))
+    terms = (_OF_LETTERS if letters_only else _OF_WORDS)[np.minimum(place, _PLACES - 1) * 256 + data]
+    late = np.flatnonzero(inside & (place >= _PLACES))
+    terms[late] = _scrambled(data[late], place[late])
     return mix(np.add.reduceat(terms, starts)), first
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from maltlake.llm import (chat_format, decontaminate, exact_dedup, language, licences, mixing, near_dedup, repeats,
-                          token_counts, toxicity)
+                          token_counts, toxicity, word_hashes)
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 DOCS = "doc_id long, text string, source string, size string"  # "size" clashes with a column that mixing adds
@@ -23,6 +23,19 @@ def _docs(spark, texts, sources=("b", "a", None)):
     return spark.createDataFrame([(i, t, sources[i % len(sources)], "x") for i, t in enumerate(texts)], DOCS)
 
 
+def test_word_hashes_are_sums_over_scrambled_bytes_of_any_place():
+    texts = [None, "", " \t ", "a", "  Ab cd", "x" * 31 + " " + "y" * 32, "Z" * 90 + "é-z" * 30, " " * 70 + "q" + " " * 70]
+    for letters_only, word in ((False, rb"[^\x20\x09-\x0D]+"), (True, rb"[0-9A-Za-z\x80-\xFF]+")):
+        found, first = word_hashes.words(pa.array(texts), letters_only)
+        want = [re.findall(word, (t or "").encode()) for t in texts]
+        assert np.diff(first).tolist() == [len(w) for w in want]
+        for got, w in zip(found, sum(want, [])):
+            data, place = np.frombuffer(w.lower(), np.uint8), np.arange(len(w), dtype=np.uint64)
+            terms = word_hashes.mix(word_hashes._BYTE[data] + place * word_hashes._ODD)
+            assert got == word_hashes.mix(terms.sum(keepdims=True))[0]
+    assert len(word_hashes._OF_WORDS) == word_hashes._PLACES * 256
+
+
 def _texts(seed, n=150, words="the of Über and to is in that it was".split()):
     rnd = random.Random(seed)
     lines = [" ".join(rnd.choices(words, k=rnd.randint(3, 30))) for _ in range(12)]
